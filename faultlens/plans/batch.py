@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions import timestamps
 from ..functions.timestamps import resolve_as_of
 from ..functions.ordering import asc, desc
-from ..operators import cleanse, measures, relational, reports
+from ..operators import address, approx, cleanse, history, ingest, measures, relational, reports
 from ..schema import SITE_KEY
 from .tables import read_table
 
@@ -216,3 +216,87 @@ def stamp_load_time(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None = None
 ) -> DataFrame:
     return timestamps.stamp_load_time(_source(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+# Export lines.
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "ticket_lines")
+
+
+def parse_tickets(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Every export line as a typed ticket keyed by line_id; unparsable fields are null.
+
+    Permissive by default, for inspecting a delivery; pass ``strict=True`` to
+    fail on the first invalid line instead.
+    """
+    return ingest.parse_tickets(_lines(spark, tables_dir), keep=["line_id"], strict=strict)
+
+
+def quarantine_ticket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that break the format, with the first rule each breaks."""
+    return ingest.quarantine_lines(_lines(spark, tables_dir)).select(
+        "line_id", "export_file", "line_no", "line", "reason"
+    )
+
+
+# Addresses.
+
+
+def segment_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tickets = _source(spark, tables_dir).select("fault_id", "detail")
+    return address.segment_addresses(tickets).select("fault_id", "detail", "county", "town", "street")
+
+
+def filter_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    segments = segment_addresses(spark, tables_dir)
+    return address.filter_counties(segments, read_table(spark, tables_dir, "county_terms"))
+
+
+def county_fault_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    terms = read_table(spark, tables_dir, "county_terms")
+    return address.county_fault_statistics(_source(spark, tables_dir), terms)
+
+
+def town_fault_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return address.town_fault_statistics(_source(spark, tables_dir))
+
+
+# Approximate measures.
+
+
+def approx_site_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_site_count(_source(spark, tables_dir))
+
+
+def approx_users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_users_per_city(_raw(spark, tables_dir))
+
+
+def approx_site_num_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_site_num_percentiles(_source(spark, tables_dir))
+
+
+# Ticket history.
+
+
+def upsert_source_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published clean tickets merged with the cleansed batch: one current row per fault_id."""
+    batch_clean = cleanse.cleanse_tickets(_raw(spark, tables_dir))
+    return history.upsert_tickets(batch_clean, _source(spark, tables_dir))
+
+
+def history_fault_statistics(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None = None
+) -> DataFrame:
+    """Fault statistics over the whole history: published tickets plus the batch, each ticket once."""
+    tickets = upsert_source_data(spark, tables_dir)
+    return measures.fault_statistics(measures.count_sites(tickets), resolve_as_of(spark, as_of))
+
+
+def premise_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets grouped into clusters of shared customers or premises."""
+    from ..operators import clusters
+
+    return clusters.premise_clusters(_source(spark, tables_dir))

@@ -12,7 +12,7 @@ from faultlens.plans import batch, reference_sql
 AS_OF = dt.datetime(2024, 1, 2, 3, 4, 5)
 
 # Jobs stamped with a load time: compared without the stamp, which is checked separately.
-STAMPED = {"fault_sites", "fault_statistics"}
+STAMPED = {"fault_sites", "fault_statistics", "history_fault_statistics"}
 
 NAMES = [n for n in reference_sql.available() if hasattr(batch, n)]
 
