@@ -1,0 +1,203 @@
+"""Scheduled jobs: ingest export files, load the fault tables, publish the reports.
+
+Each stage table is written once (Parquet, under a stage folder) and every
+later step reads it back, so no plan is recomputed and a failed step restarts
+from the last written table. Published tables go to a ``TableStore``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..functions.timestamps import resolve_as_of
+from ..operators import cleanse, ingest, measures, reports
+from ..schema import TICKET_COLUMNS
+from ..session import work_folder
+from ..sources.csv import write_csv
+from ..sources.exports import read_export_lines
+from ..sources.store import FolderStore, TableStore
+from .tables import read_table
+
+# Serving table of each dashboard report, in publishing order.
+REPORT_TABLES = [
+    "city_sum",
+    "address_sum",
+    "fault",
+    "fault_type",
+    "acs_way",
+    "fault_address_contrast",
+    "again_address_contrast",
+    "fault_num_contrast",
+    "again_num_contrast",
+    "portrait",
+    "risk",
+    "stream",
+]
+
+
+@dataclass
+class StageTables:
+    """Folder holding the stage tables of one run."""
+
+    root: str
+
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(self.path(name))
+        return df.sparkSession.read.parquet(self.path(name))
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(self.path(name))
+
+
+def _stage(spark: SparkSession, stage_dir: str | None, name: str) -> StageTables:
+    return StageTables(stage_dir or work_folder(spark, name))
+
+
+def ingest_exports(
+    spark: SparkSession,
+    exports_path: str,
+    raw_path: str,
+    quarantine_path: str | None = None,
+    strict: bool = True,
+) -> DataFrame:
+    """Export files to the raw ticket table, one row per fault_id.
+
+    Strict (the default) fails the job, writing nothing, on the first invalid
+    line. Otherwise invalid lines go to ``quarantine_path`` with their reason
+    and the valid ones are parsed.
+    """
+    lines = read_export_lines(spark, exports_path)
+    if strict:
+        parsed = ingest.parse_tickets(lines, strict=True)
+    else:
+        if quarantine_path is None:
+            raise ValueError("permissive ingest needs a quarantine_path")
+        ingest.quarantine_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+        parsed = ingest.parse_tickets(ingest.valid_lines(lines), strict=False)
+    cleanse.dedup_tickets(parsed).select(*TICKET_COLUMNS).write.mode("overwrite").parquet(raw_path)
+    return spark.read.parquet(raw_path)
+
+
+def load_fault_tables(
+    spark: SparkSession,
+    raw: DataFrame,
+    store: TableStore,
+    as_of: dt.datetime | str | None = None,
+    stage_dir: str | None = None,
+) -> DataFrame:
+    """Daily load: cleanse the batch, count sites, compute statistics, publish.
+
+    Appends the clean tickets to ``source_data`` (no dedup against it, so a
+    re-run appends the batch again) and replaces ``fault_data`` and
+    ``statistics``, which cover this batch only. Returns the published
+    statistics as read back from the store.
+    """
+    stamp = resolve_as_of(spark, as_of)
+    stage = _stage(spark, stage_dir, "load")
+    source = stage.write(cleanse.cleanse_tickets(raw), "source")
+    stage.write(measures.fault_sites(source, stamp), "fault_data")
+    stage.write(measures.fault_statistics(measures.count_sites(source), stamp), "statistics")
+    store.write(stage.read(spark, "source"), "source_data", "append")
+    store.write(stage.read(spark, "fault_data"), "fault_data", "overwrite")
+    store.write(stage.read(spark, "statistics"), "statistics", "overwrite")
+    return store.read(spark, "statistics")
+
+
+def compute_reports(source: DataFrame, sites: DataFrame, statistics: DataFrame) -> dict[str, DataFrame]:
+    """The twelve dashboard reports, by serving table name."""
+    return {
+        "city_sum": reports.city_fault_totals(statistics),
+        "address_sum": reports.city_site_totals(statistics),
+        "fault": reports.top_faults(sites),
+        "fault_type": reports.fault_type_totals(sites),
+        "acs_way": reports.top_access_methods(statistics),
+        "fault_address_contrast": reports.province_sites(statistics),
+        "again_address_contrast": reports.province_repeat_sites(statistics),
+        "fault_num_contrast": reports.province_faults(statistics),
+        "again_num_contrast": reports.province_repeat_faults(statistics),
+        "portrait": reports.user_portrait(source),
+        "risk": reports.risk_tiers(sites),
+        "stream": reports.monthly_trend(source),
+    }
+
+
+def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def publish_reports(
+    spark: SparkSession, stage: StageTables, store: TableStore, report_dir: str
+) -> list[tuple[str, int]]:
+    """Write each report as a CSV folder with a header and replace its serving table.
+
+    Reads the stage tables ``source``, ``fault_data`` and ``statistics``.
+    Returns (table name, rows written) per report.
+    """
+    computed = compute_reports(
+        stage.read(spark, "source"), stage.read(spark, "fault_data"), stage.read(spark, "statistics")
+    )
+    counts = []
+    for name in REPORT_TABLES:
+        folder = f"{report_dir.rstrip('/')}/{name}"
+        write_csv(computed[name], folder, single_file=True)
+        written = stage.write(computed[name], f"report_{name}")
+        store.write(written, name, "overwrite")
+        counts.append((name, written.count()))
+    return counts
+
+
+def publish_reports_job(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None = None
+) -> DataFrame:
+    """Stage tables from the raw batch, then the twelve reports into a fresh folder store."""
+    root = work_folder(spark, "reports")
+    stage = StageTables(f"{root}/stage")
+    stamp = resolve_as_of(spark, as_of)
+    source = stage.write(cleanse.cleanse_tickets(read_table(spark, tables_dir, "raw_tickets")), "source")
+    stage.write(measures.fault_sites(source, stamp), "fault_data")
+    stage.write(measures.fault_statistics(measures.count_sites(source), stamp), "statistics")
+    counts = publish_reports(spark, stage, FolderStore(f"{root}/serving"), f"{root}/csv")
+    return _counts(spark, counts)
+
+
+def load_fault_tables_job(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime | str | None = None
+) -> DataFrame:
+    """The daily load over the raw batch, published to a fresh folder store."""
+    root = work_folder(spark, "load")
+    store = FolderStore(f"{root}/serving")
+    raw = read_table(spark, tables_dir, "raw_tickets")
+    return load_fault_tables(spark, raw, store, as_of, f"{root}/stage")
+
+
+def refresh_fault_reports(
+    spark: SparkSession,
+    exports_path: str,
+    store: TableStore,
+    work_dir: str,
+    as_of: dt.datetime | str | None = None,
+) -> DataFrame:
+    """End to end: ingest export files (quarantining bad lines), load, publish all reports.
+
+    One load time for the whole run. Returns (table_name, row_count) for every
+    table the run wrote.
+    """
+    stamp = resolve_as_of(spark, as_of)
+    work = work_dir.rstrip("/")
+    raw = ingest_exports(spark, exports_path, f"{work}/raw", f"{work}/quarantine", strict=False)
+    stage = StageTables(f"{work}/stage")
+    load_fault_tables(spark, raw, store, stamp, stage.root)
+    counts = [
+        ("raw", raw.count()),
+        ("source_data", stage.read(spark, "source").count()),
+        ("fault_data", stage.read(spark, "fault_data").count()),
+        ("statistics", stage.read(spark, "statistics").count()),
+    ]
+    counts += publish_reports(spark, stage, store, f"{work}/csv")
+    return _counts(spark, counts)

@@ -1,0 +1 @@
+"""Readers and writers for the formats tickets and reports travel in: text, CSV, JSON and JDBC."""
