@@ -52,3 +52,20 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) -> Da
     """
     window = Window.partitionBy(*keys).orderBy(*sort_columns(order))
     return df.withColumn("_first", F.row_number().over(window)).filter(F.col("_first") == 1).drop("_first")
+
+
+def order_struct(order: Sequence[Order]) -> Column:
+    """A struct whose natural ascending order equals ``order`` (ascending columns only).
+
+    Each column contributes a null flag that places nulls first or last,
+    followed by its value. Used where a window cannot run, such as streaming
+    aggregations that keep the best row per key with ``min``.
+    """
+    fields = []
+    for i, o in enumerate(order):
+        if o.descending:
+            raise ValueError("order_struct supports ascending columns only")
+        col = F.col(o.column) if isinstance(o.column, str) else o.column
+        flag = col.isNull() if o.nulls_last else col.isNotNull()
+        fields += [flag.alias(f"n{i}"), col.alias(f"v{i}")]
+    return F.struct(*fields)
