@@ -96,8 +96,10 @@ def join_all_measures(site_side: DataFrame, ticket_side: DataFrame) -> DataFrame
 
 def unnumbered_statistics(sites: DataFrame) -> DataFrame:
     """The statistics measures without id and stamp; groups with a null key are dropped."""
-    keyed = sites.dropna(how="any", subset=STAT_KEY)
-    return site_measures(keyed, STAT_KEY)
+    present = F.lit(True)
+    for c in STAT_KEY:
+        present = present & F.col(c).isNotNull()
+    return site_measures(sites.filter(present), STAT_KEY)
 
 
 STATISTICS_ORDER = asc(*STAT_KEY)

@@ -48,6 +48,20 @@ def number_rows(df: DataFrame, order: Sequence[Order], id_col: str = "row_id") -
     )
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a table read as fewer partitions than the cluster has cores.
+
+    Per-row text work (trimming, parsing, regular expressions) runs where the
+    rows are; a small input stored as one row group would otherwise keep a
+    single core busy. Inputs that already arrive in enough splits, as any large
+    table does, are returned unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def top_k(df: DataFrame, order: Sequence[Order], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` (all if fewer), ranked 1..k.
 

@@ -28,6 +28,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_tickets")
 
 
+
 def _sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.count_sites(_source(spark, tables_dir))
 
@@ -222,7 +223,7 @@ def stamp_load_time(
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ticket_lines")
+    return relational.spread(read_table(spark, tables_dir, "ticket_lines"))
 
 
 def parse_tickets(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:

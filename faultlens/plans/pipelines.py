@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.timestamps import resolve_as_of
 from ..operators import cleanse, ingest, measures, reports
+from ..operators.relational import spread
 from ..schema import TICKET_COLUMNS
 from ..session import work_folder
 from ..sources.csv import write_csv
@@ -72,7 +73,7 @@ def ingest_exports(
     line. Otherwise invalid lines go to ``quarantine_path`` with their reason
     and the valid ones are parsed.
     """
-    lines = read_export_lines(spark, exports_path)
+    lines = spread(read_export_lines(spark, exports_path))
     if strict:
         parsed = ingest.parse_tickets(lines, strict=True)
     else:

@@ -17,7 +17,8 @@ def read_csv(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Rows of every CSV file under ``path``; all columns are text unless ``schema`` is given."""
-    reader = spark.read.options(**_EXACT).option("multiLine", multi_line)
+    # Quoted empty text ("") stays empty text; an unquoted empty field is null.
+    reader = spark.read.options(**_EXACT).option("multiLine", multi_line).option("nullValue", "\u0000")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
