@@ -45,3 +45,16 @@ def quarantine_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def valid_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that pass every rule."""
     return lines.filter(rejection_reason(F.col(line_col)).isNull())
+
+
+def export_quality(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Per export file: lines received, lines valid, and lines rejected by each rule."""
+    from ..functions.parsing import REASON_BAD_DATE, REASON_BAD_INT, REASON_FIELD_COUNT
+
+    reason = rejection_reason(F.col(line_col))
+    tagged = lines.select("export_file", reason.alias("reason"))
+    return tagged.groupBy("export_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("valid_lines"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in (REASON_FIELD_COUNT, REASON_BAD_DATE, REASON_BAD_INT)],
+    )

@@ -183,3 +183,30 @@ def user_fault_summary(tickets: DataFrame) -> DataFrame:
         F.min("first_fault").alias("first_fault"),
         F.max("last_fault").alias("last_fault"),
     )
+
+
+def repeat_fault_rate(tickets: DataFrame) -> DataFrame:
+    """Per province, city and month: clean tickets, repeat tickets and their share.
+
+    A ticket is a repeat unless it is its site's first (earliest fault day).
+    Repeats in a month are its tickets minus the sites whose first ticket fell
+    in it, so two aggregations suffice and no ticket is matched to its site.
+    """
+    month = F.date_format("fault_time", "yyyy-MM")
+    per_month = tickets.groupBy("province", "city", month.alias("month")).agg(F.count(F.lit(1)).alias("tickets"))
+    firsts = (
+        tickets.groupBy(*SITE_KEY)
+        .agg(F.min("fault_time").alias("first_day"))
+        .groupBy("province", "city", F.date_format("first_day", "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("new_sites"))
+    )
+    joined = per_month.join(firsts, ["province", "city", "month"], "left")
+    repeats = F.col("tickets") - F.coalesce(F.col("new_sites"), F.lit(0))
+    return joined.select(
+        "province",
+        "city",
+        "month",
+        "tickets",
+        repeats.alias("repeat_tickets"),
+        F.round(repeats / F.col("tickets"), 6).alias("repeat_rate"),
+    )

@@ -301,3 +301,13 @@ def premise_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..operators import clusters
 
     return clusters.premise_clusters(_source(spark, tables_dir))
+
+
+def repeat_fault_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share of repeat tickets per city."""
+    return reports.repeat_fault_rate(_source(spark, tables_dir))
+
+
+def export_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: lines received, valid, and rejected by rule."""
+    return ingest.export_quality(_lines(spark, tables_dir))

@@ -57,26 +57,43 @@ def first_arrivals(spark: SparkSession, out: Output) -> DataFrame:
     return changelog.current(spark, out.path("first_arrivals"), _RAW_DDL, ["fault_id"]).select(*RAW_COLUMNS)
 
 
-# Clean-ticket trend and sites.
+# Clean-ticket trend, sites and statistics.
+
+_TREND_DDL = "province string, fault_time string, count bigint"
+_TREND_KEY = ["province", "fault_time"]
+
+
+def _trend_batch(staged: DataFrame, batch_id: int, out: Output) -> None:
+    def consume(signed: DataFrame) -> None:
+        delta = tickets.monthly_trend_changes(signed)
+        tickets.add_to_counts(delta, batch_id, out.path("monthly_trend"), _TREND_KEY, _TREND_DDL, "count")
+
+    tickets.apply_survivor_changes(staged, batch_id, out.path("survivors"), consume)
 
 
 def start_monthly_trend(landed: DataFrame, out: Output, processing_time: str | None = None) -> StreamingQuery:
-    log = out.path("monthly_trend")
-    changes = tickets.monthly_trend_changes(tickets.survivor_changes(landed))
-    return _start(changes, "update", lambda df, b: changelog.write_version(df, log, b), out, processing_time)
+    staged = tickets.stage_landed(landed)
+    return _start(staged, "append", lambda df, b: _trend_batch(df, b, out), out, processing_time)
 
 
 def monthly_trend(spark: SparkSession, out: Output) -> DataFrame:
-    ddl = "province string, fault_time string, count bigint"
-    return changelog.current(spark, out.path("monthly_trend"), ddl, ["province", "fault_time"]).filter(
-        F.col("count") > 0
-    )
+    return changelog.current(spark, out.path("monthly_trend"), _TREND_DDL, _TREND_KEY).filter(F.col("count") > 0)
+
+
+def _sites_batch(staged: DataFrame, batch_id: int, out: Output, with_statistics: bool) -> None:
+    def consume(signed: DataFrame) -> None:
+        delta = tickets.site_count_changes(signed)
+        sites_log = out.path("fault_sites")
+        counts = tickets.add_to_counts(delta, batch_id, sites_log, SITE_KEY, tickets.SITE_DDL, "num")
+        if with_statistics:
+            tickets.refresh_statistics(counts, batch_id, sites_log, out.path("statistics"))
+
+    tickets.apply_survivor_changes(staged, batch_id, out.path("survivors"), consume)
 
 
 def start_fault_sites(landed: DataFrame, out: Output, processing_time: str | None = None) -> StreamingQuery:
-    log = out.path("fault_sites")
-    changes = tickets.site_count_changes(tickets.survivor_changes(landed))
-    return _start(changes, "update", lambda df, b: changelog.write_version(df, log, b), out, processing_time)
+    staged = tickets.stage_landed(landed)
+    return _start(staged, "append", lambda df, b: _sites_batch(df, b, out, False), out, processing_time)
 
 
 def fault_sites(spark: SparkSession, out: Output) -> DataFrame:
@@ -84,15 +101,8 @@ def fault_sites(spark: SparkSession, out: Output) -> DataFrame:
 
 
 def start_fault_statistics(landed: DataFrame, out: Output, processing_time: str | None = None) -> StreamingQuery:
-    sites_log, stats_log = out.path("sites"), out.path("statistics")
-    changes = tickets.site_count_changes(tickets.survivor_changes(landed))
-    return _start(
-        changes,
-        "update",
-        lambda df, b: tickets.refresh_statistics(df, b, sites_log, stats_log),
-        out,
-        processing_time,
-    )
+    staged = tickets.stage_landed(landed)
+    return _start(staged, "append", lambda df, b: _sites_batch(df, b, out, True), out, processing_time)
 
 
 def fault_statistics(spark: SparkSession, out: Output) -> DataFrame:
