@@ -21,11 +21,13 @@ def false_counties(counties: DataFrame, terms: DataFrame, term_col: str = "term"
     Works on distinct values only: every substring of each distinct county is
     matched against the distinct terms with an equi-join, so the cost grows
     with the vocabulary, not with the ticket count, and no pair of county and
-    term is ever enumerated.
+    term is ever enumerated. Substrings longer than the longest term are not
+    generated.
     """
     vocabulary = terms.select(F.col(term_col).alias("_term")).filter(F.col("_term") != "").distinct()
+    longest = vocabulary.agg(F.max(F.length("_term"))).first()[0] or 0
     distinct = counties.select("county").filter(F.col("county").isNotNull()).distinct()
-    pieces = distinct.select("county", F.explode(substrings(F.col("county"))).alias("_term"))
+    pieces = distinct.select("county", F.explode(substrings(F.col("county"), F.lit(longest))).alias("_term"))
     return pieces.join(vocabulary, "_term", "left_semi").select("county").distinct()
 
 

@@ -137,17 +137,17 @@ def publish_reports(
 ) -> list[tuple[str, int]]:
     """Write each report as a CSV folder with a header and replace its serving table.
 
-    Reads the stage tables ``source``, ``fault_data`` and ``statistics``.
-    Returns (table name, rows written) per report.
+    Reads the stage tables ``source``, ``fault_data`` and ``statistics``. Each
+    report is computed once into the stage folder; the CSV copy and the serving
+    table are written from there. Returns (table name, rows written) per report.
     """
     computed = compute_reports(
         stage.read(spark, "source"), stage.read(spark, "fault_data"), stage.read(spark, "statistics")
     )
     counts = []
     for name in REPORT_TABLES:
-        folder = f"{report_dir.rstrip('/')}/{name}"
-        write_csv(computed[name], folder, single_file=True)
         written = stage.write(computed[name], f"report_{name}")
+        write_csv(written, f"{report_dir.rstrip('/')}/{name}")
         store.write(written, name, "overwrite")
         counts.append((name, written.count()))
     return counts
