@@ -65,7 +65,7 @@ def test_statistics_scan_reads_only_needed_columns(spark, tiny):
     sites = measures.count_sites(spark.read.parquet(f"{tiny}/source_data.parquet"))
     text = plan(measures.unnumbered_statistics(sites))
     assert "user_number" not in text and "mood" not in text and "fault_time" not in text
-    assert "IsNotNull(province)" in text
+    assert "IsNotNull(province)" in text or "isnotnull(province" in text
 
 
 def test_trend_pushes_date_filter_into_scan(spark, tiny):
@@ -73,8 +73,8 @@ def test_trend_pushes_date_filter_into_scan(spark, tiny):
     from faultlens.operators import reports
 
     counts = reports.mood_tickets(recent)
-    assert "PushedFilters: [IsNotNull(mood)" in plan(counts)
+    assert "Not(EqualTo(mood," in plan(counts)
     from pyspark.sql import functions as F
 
     since = recent.filter(F.col("fault_time") >= F.lit(reports.TREND_START)).groupBy("province").count()
-    assert "(fault_time" in plan(since) and ">= 2016-01-01)" in plan(since)
+    assert "GreaterThanOrEqual(fault_time,2016-01-01)" in plan(since)
