@@ -15,9 +15,10 @@ from .text import CRLF
 def read_export_lines(spark: SparkSession, path: str, line_sep: str = CRLF) -> DataFrame:
     """(export_file, line_no, line) for every line of every export file under ``path``.
 
-    Line numbers are recovered from the file split each line came from and the
-    line's position within it, numbered per file, so files are never merged
-    into one task.
+    A file may be read in several splits. Each line's number is its position
+    within its split plus the lines of all earlier splits of the same file;
+    only the per-split counts are combined across splits, so no file is ever
+    gathered into one task.
     """
     raw = spark.read.option("lineSep", line_sep).text(path)
     name = F.col("export_file") if "export_file" in raw.columns else F.col("_metadata.file_name")
@@ -28,8 +29,11 @@ def read_export_lines(spark: SparkSession, path: str, line_sep: str = CRLF) -> D
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
-    per_file = Window.partitionBy("_path").orderBy("_split", "_seq")
-    return tagged.select(
-        "export_file", F.row_number().over(per_file).cast("int").alias("line_no"), "line"
+    splits = tagged.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-
+    numbered = tagged.join(offsets, ["_path", "_split"])
+    line_no = F.col("_offset") + F.col("_seq") - F.col("_first") + 1
+    return numbered.select("export_file", line_no.cast("int").alias("line_no"), "line")

@@ -85,3 +85,23 @@ def test_json_documents_object_or_array(spark, scratch):
     df = read_json(spark, scratch)
     assert dict(df.dtypes) == {"fault_id": "string", "value1": "bigint"}
     assert sorted((r.fault_id, r.value1) for r in df.collect()) == [("T1", 3), ("T2", 1), ("T3", 2)]
+
+
+def test_export_line_numbers_across_file_splits(spark, scratch):
+    from faultlens.sources.exports import read_export_lines
+
+    # Made-up export files; small split sizes force each file into several splits.
+    expected = []
+    for f in range(3):
+        name = f"fault_export_2024010{f}_00001.txt"
+        lines = [f"江苏\t南京\t'FD{f}{i:05d}'\tU{i}" for i in range(1, 120)]
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as out:
+            out.write("".join(line + "\r\n" for line in lines))
+        expected += [(name, i + 1, line) for i, line in enumerate(lines)]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        got = sorted(tuple(r) for r in read_export_lines(spark, scratch).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted(expected)
