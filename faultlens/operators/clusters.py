@@ -17,7 +17,9 @@ stay spread over the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..schema import UNKNOWN_ADDRESS
@@ -81,16 +83,36 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return (worst is None or worst <= 1) and not overlap
 
 
+def _fingerprinted(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """Checkpoint ``edges`` and return them with (row count, XOR of edge hashes), observed in the same job."""
+    observation = Observation(f"edges-{uuid.uuid4().hex}")
+    observed = edges.observe(
+        observation, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("h")
+    )
+    stored = observed.checkpoint(eager=True)
+    metrics = observation.get
+    return stored, (metrics["n"], metrics["h"])
+
+
 def component_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, root) for every node with an edge; root is the smallest node of its component."""
+    """(node, root) for every node with an edge; root is the smallest node of its component.
+
+    Each round's edges are checkpointed with a fingerprint observed while they
+    are written. Rounds continue until a round leaves the edge set unchanged
+    (same fingerprint) and the exact check confirms a forest of stars rooted
+    at component minima.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
-    current = edges.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    current, fingerprint = _fingerprinted(edges.distinct())
+    if not _is_star_forest(current):
+        for _ in range(max_rounds):
+            following, next_fingerprint = _fingerprinted(_small_star(_large_star(current)))
+            unchanged = next_fingerprint == fingerprint
+            current, fingerprint = following, next_fingerprint
+            if unchanged and _is_star_forest(current):
+                break
+        else:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = current.select(F.col("b").alias("node")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         roots.select("node", F.col("node").alias("root"))

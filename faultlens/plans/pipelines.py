@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.timestamps import resolve_as_of
 from ..operators import cleanse, ingest, measures, reports
 from ..operators.relational import spread
-from ..schema import TICKET_COLUMNS
+from ..schema import SITE_KEY, TICKET_COLUMNS
 from ..session import work_folder
 from ..sources.csv import write_csv
 from ..sources.exports import read_export_lines
@@ -60,6 +60,13 @@ def _stage(spark: SparkSession, stage_dir: str | None, name: str) -> StageTables
     return StageTables(stage_dir or work_folder(spark, name))
 
 
+def _stage_fault_tables(stage: StageTables, clean: DataFrame, stamp: dt.datetime) -> None:
+    """Write the clean tickets, then the sites from them, then the statistics from the sites."""
+    source = stage.write(clean, "source")
+    sites = stage.write(measures.fault_sites(source, stamp), "fault_data")
+    stage.write(measures.fault_statistics(sites.select(*SITE_KEY, "num"), stamp), "statistics")
+
+
 def ingest_exports(
     spark: SparkSession,
     exports_path: str,
@@ -101,9 +108,7 @@ def load_fault_tables(
     """
     stamp = resolve_as_of(spark, as_of)
     stage = _stage(spark, stage_dir, "load")
-    source = stage.write(cleanse.cleanse_tickets(raw), "source")
-    stage.write(measures.fault_sites(source, stamp), "fault_data")
-    stage.write(measures.fault_statistics(measures.count_sites(source), stamp), "statistics")
+    _stage_fault_tables(stage, cleanse.cleanse_tickets(raw), stamp)
     store.write(stage.read(spark, "source"), "source_data", "append")
     store.write(stage.read(spark, "fault_data"), "fault_data", "overwrite")
     store.write(stage.read(spark, "statistics"), "statistics", "overwrite")
@@ -160,9 +165,7 @@ def publish_reports_job(
     root = work_folder(spark, "reports")
     stage = StageTables(f"{root}/stage")
     stamp = resolve_as_of(spark, as_of)
-    source = stage.write(cleanse.cleanse_tickets(read_table(spark, tables_dir, "raw_tickets")), "source")
-    stage.write(measures.fault_sites(source, stamp), "fault_data")
-    stage.write(measures.fault_statistics(measures.count_sites(source), stamp), "statistics")
+    _stage_fault_tables(stage, cleanse.cleanse_tickets(read_table(spark, tables_dir, "raw_tickets")), stamp)
     counts = publish_reports(spark, stage, FolderStore(f"{root}/serving"), f"{root}/csv")
     return _counts(spark, counts)
 
