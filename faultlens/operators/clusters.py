@@ -1,18 +1,17 @@
 """Connected components of tickets linked by a shared customer or premises.
 
-The graph is bipartite: ticket nodes (one per fault_id) link to a node per
-customer account and a node per known premises (province, city, address).
-Components are found with the alternating large-star / small-star algorithm
+Nodes are fault_ids. Every ticket of a customer account is linked to that
+account's smallest fault_id, and likewise for every known premises (province,
+city, address): a star that connects exactly what the account or premises
+connects, built with one aggregation and one join instead of all pairs.
+Components are then found with the alternating large-star / small-star algorithm
 (Kiveris, Lattanzi, Mirrokni, Rastogi, Vassilvitskii: "Connected Components in
 MapReduce and Beyond", SoCC 2014), which converges in O(log^2 n) rounds of
 joins and aggregations. Each round is written to the session's checkpoint
 folder, so lineage stays short and a lost executor recomputes one round only.
 
-Node ids are strings whose first character orders node kinds: tickets ('0')
-sort before customers ('1') and premises ('2'), so the smallest node of a
-component is its smallest ticket. No adjacency list is ever gathered: a
-customer with a large share of all tickets is a high-degree node whose edges
-stay spread over the cluster.
+No adjacency list is ever gathered: a customer with a large share of all
+tickets becomes a high-degree star whose edges stay spread over the cluster.
 """
 
 from __future__ import annotations
@@ -25,16 +24,12 @@ from pyspark.sql import functions as F
 from ..schema import UNKNOWN_ADDRESS
 from ..session import ensure_checkpoint_dir
 
-TICKET, CUSTOMER, PREMISES = "0", "1", "2"
-
 MAX_ROUNDS = 200
 
 
 def premise_edges(tickets: DataFrame, unknown_address: str = UNKNOWN_ADDRESS) -> DataFrame:
-    """Undirected edges (a, b) with a > b between ticket nodes and customer or premises nodes."""
-    ticket = F.concat(F.lit(TICKET), F.col("fault_id"))
-    customer = F.concat(F.lit(CUSTOMER), F.col("user_id"))
-    premises = F.concat(F.lit(PREMISES), F.to_json(F.array("province", "city", "detail")))
+    """Undirected edges (a, b), a > b, between fault_ids sharing a customer or known premises."""
+    premises = F.to_json(F.array("province", "city", "detail"))
     has_premises = (
         F.col("province").isNotNull()
         & F.col("city").isNotNull()
@@ -42,9 +37,14 @@ def premise_edges(tickets: DataFrame, unknown_address: str = UNKNOWN_ADDRESS) ->
         & (F.col("detail") != unknown_address)
     )
     rows = tickets.filter(F.col("fault_id").isNotNull())
-    by_customer = rows.filter(F.col("user_id").isNotNull()).select(customer.alias("a"), ticket.alias("b"))
-    by_premises = rows.filter(has_premises).select(premises.alias("a"), ticket.alias("b"))
-    return by_customer.unionByName(by_premises).distinct()
+    by_customer = rows.filter(F.col("user_id").isNotNull()).select(
+        F.concat(F.lit("u"), F.col("user_id")).alias("k"), "fault_id"
+    )
+    by_premises = rows.filter(has_premises).select(F.concat(F.lit("p"), premises).alias("k"), "fault_id")
+    links = by_customer.unionByName(by_premises).distinct()
+    anchors = links.groupBy("k").agg(F.min("fault_id").alias("anchor"))
+    linked = links.join(anchors, "k").filter(F.col("fault_id") != F.col("anchor"))
+    return linked.select(F.col("fault_id").alias("a"), F.col("anchor").alias("b")).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -104,15 +104,14 @@ def component_roots(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current, fingerprint = _fingerprinted(edges.distinct())
-    if not _is_star_forest(current):
-        for _ in range(max_rounds):
-            following, next_fingerprint = _fingerprinted(_small_star(_large_star(current)))
-            unchanged = next_fingerprint == fingerprint
-            current, fingerprint = following, next_fingerprint
-            if unchanged and _is_star_forest(current):
-                break
-        else:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    for _ in range(max_rounds):
+        following, next_fingerprint = _fingerprinted(_small_star(_large_star(current)))
+        unchanged = next_fingerprint == fingerprint
+        current, fingerprint = following, next_fingerprint
+        if unchanged and _is_star_forest(current):
+            break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = current.select(F.col("b").alias("node")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         roots.select("node", F.col("node").alias("root"))
@@ -123,11 +122,8 @@ def premise_clusters(tickets: DataFrame, unknown_address: str = UNKNOWN_ADDRESS)
     """Per fault_id: cluster_id (smallest fault_id of its component) and cluster_size (tickets in it)."""
     ids = tickets.select("fault_id").filter(F.col("fault_id").isNotNull()).distinct()
     roots = component_roots(premise_edges(tickets, unknown_address))
-    ticket_roots = roots.filter(F.col("node").startswith(TICKET)).select(
-        F.expr("substring(node, 2)").alias("fault_id"), F.expr("substring(root, 2)").alias("cluster_id")
-    )
-    labelled = ids.join(ticket_roots, "fault_id", "left").select(
-        "fault_id", F.coalesce("cluster_id", "fault_id").alias("cluster_id")
+    labelled = ids.join(roots.withColumnRenamed("node", "fault_id"), "fault_id", "left").select(
+        "fault_id", F.coalesce("root", "fault_id").alias("cluster_id")
     )
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labelled.join(sizes, "cluster_id").select("fault_id", "cluster_id", "cluster_size")
