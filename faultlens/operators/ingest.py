@@ -37,6 +37,11 @@ def parse_tickets(
     return checked.select(*keep, *[parsed[c].alias(c) for c in TICKET_COLUMNS])
 
 
+def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every line with ``reason``: the first rule it breaks, or null when it is valid."""
+    return lines.withColumn("reason", rejection_reason(F.col(line_col)))
+
+
 def quarantine_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines that break the format, with the first rule each breaks as ``reason``."""
     return lines.withColumn("reason", rejection_reason(F.col(line_col))).filter(F.col("reason").isNotNull())

@@ -11,6 +11,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.timestamps import resolve_as_of
 from ..operators import cleanse, ingest, measures, reports
@@ -86,8 +87,13 @@ def ingest_exports(
     else:
         if quarantine_path is None:
             raise ValueError("permissive ingest needs a quarantine_path")
-        ingest.quarantine_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-        parsed = ingest.parse_tickets(ingest.valid_lines(lines), strict=False)
+        # Validate every line once; both outputs are then split from the classified lines.
+        classified_path = work_folder(spark, "classified-lines")
+        ingest.classify_lines(lines).write.parquet(classified_path)
+        classified = spark.read.parquet(classified_path)
+        classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+        valid = classified.filter(F.col("reason").isNull()).drop("reason")
+        parsed = ingest.parse_tickets(valid, strict=False)
     cleanse.dedup_tickets(parsed).select(*TICKET_COLUMNS).write.mode("overwrite").parquet(raw_path)
     return spark.read.parquet(raw_path)
 
