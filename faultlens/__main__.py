@@ -3,6 +3,7 @@
     python -m faultlens list
     python -m faultlens run fault_statistics --tables /data/tables --out /data/out/statistics
     python -m faultlens refresh --exports /data/exports/2024-01-02 --store /data/serving --work /data/work/run-1
+    python -m faultlens stream fault_statistics --landed /data/landed --out /data/live/statistics --every "1 minute"
 """
 
 from __future__ import annotations
@@ -14,6 +15,17 @@ import sys
 from .plans import batch, pipelines, sinks
 
 
+# Streaming jobs over landed tickets: (start function, reader of the current result).
+STREAM_JOBS = {
+    "first_arrivals": ("start_first_arrivals", "first_arrivals"),
+    "monthly_trend": ("start_monthly_trend", "monthly_trend"),
+    "fault_sites": ("start_fault_sites", "fault_sites"),
+    "fault_statistics": ("start_fault_statistics", "fault_statistics"),
+    "repeat_alerts": ("start_repeat_alerts", "repeat_alerts"),
+    "daily_counts": ("start_daily_counts", "closed_daily_counts"),
+}
+
+
 def _jobs() -> dict:
     jobs = {}
     for module in (batch, sinks):
@@ -42,6 +54,13 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--work", required=True, help="folder for this run's stage tables")
     refresh.add_argument("--as-of")
     refresh.add_argument("--master")
+    stream = sub.add_parser("stream", help="run a streaming job over landed tickets (Parquet files as they arrive)")
+    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("--landed", required=True, help="folder where landed ticket files arrive")
+    stream.add_argument("--out", required=True, help="folder for the job's logs and checkpoint")
+    stream.add_argument("--every", help="trigger interval for a continuous run (default: process what is there, then stop)")
+    stream.add_argument("--max-files", type=int, default=100, help="files per micro-batch")
+    stream.add_argument("--master")
     args = parser.parse_args(argv)
 
     jobs = _jobs()
@@ -54,6 +73,16 @@ def main(argv: list[str] | None = None) -> int:
     from .sources.store import FolderStore
 
     spark = build_session(args.master)
+    if args.command == "stream":
+        from .schema import RAW_SCHEMA
+        from .streaming import jobs as stream_jobs
+
+        start, read = STREAM_JOBS[args.job]
+        landed = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", args.max_files).parquet(args.landed)
+        out = stream_jobs.Output(args.out)
+        getattr(stream_jobs, start)(landed, out, args.every).awaitTermination()
+        getattr(stream_jobs, read)(spark, out).show(20, truncate=False)
+        return 0
     if args.command == "refresh":
         result = pipelines.refresh_fault_reports(spark, args.exports, FolderStore(args.store), args.work, args.as_of)
         result.show(50, truncate=False)
