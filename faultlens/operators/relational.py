@@ -29,11 +29,15 @@ def number_rows(df: DataFrame, order: Sequence[Order], id_col: str = "row_id") -
 
     Rows equal in every ordered column take consecutive numbers in an
     unspecified order; pass a total order when numbers must be reproducible.
+    Long runs of equal rows are spread over several partitions.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     columns = df.columns
-    staged = df.orderBy(*sort_columns(order)).checkpoint(eager=True)
+    # A unique last sort key lets range partitioning split runs of equal rows over several
+    # tasks; equal rows are interchangeable, so which copy comes first does not matter.
+    salted = df.withColumn("_tie", F.monotonically_increasing_id())
+    staged = salted.orderBy(*sort_columns(order), F.col("_tie")).drop("_tie").checkpoint(eager=True)
     pid = F.spark_partition_id()
     tagged = staged.select(
         "*",

@@ -38,3 +38,17 @@ def test_keep_first_treats_null_keys_as_one_group(spark):
     df = spark.createDataFrame([(None, 2), (None, 1), ("a", 5), ("a", None)], "k string, v int")
     got = sorted((r.k or "", r.v) for r in keep_first(df, ["k"], asc("v")).collect())
     assert got == [("", 1), ("a", 5)]
+
+
+def test_number_rows_spreads_runs_of_equal_rows(spark):
+    df = spark.createDataFrame([("same",)] * 4000 + [("other",)] * 10, "k string").repartition(8)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep the range partitions apart, however small
+    try:
+        numbered = number_rows(df, asc("k"), "row_id")
+    finally:
+        spark.conf.set(key, previous)
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sorted(r.row_id for r in numbered.collect()) == list(range(1, 4011))
+    assert max(sizes) < 4000
