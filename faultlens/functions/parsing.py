@@ -40,9 +40,8 @@ def field_count(line: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """``yyyy-M-d`` (1-2 digit month and day) forming a real calendar date, else null."""
     matched = F.coalesce(text.rlike(DATE_PATTERN), F.lit(False))
-    year = F.regexp_extract(text, DATE_PATTERN, 1).try_cast("int")
-    month = F.regexp_extract(text, DATE_PATTERN, 2).try_cast("int")
-    day = F.regexp_extract(text, DATE_PATTERN, 3).try_cast("int")
+    parts = F.split(text, "-", 3)
+    year, month, day = (F.get(parts, i).try_cast("int") for i in range(3))
     month_ok = matched & (year >= 1) & month.between(1, 12)
     days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
     return F.when(month_ok, F.when(day.between(1, days_in_month), F.make_date(year, month, day)))
