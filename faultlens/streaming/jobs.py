@@ -9,16 +9,18 @@ same checkpoint resumes where the previous run committed.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..schema import RAW_COLUMNS, RAW_SCHEMA, SITE_KEY, STAT_KEY
+from ..schema import RAW_COLUMNS, RAW_SCHEMA, SITE_KEY, STAT_KEY, TICKET_SCHEMA
 from . import changelog, lines, tickets
 
 DEFAULT_LATENESS = "30 days"
+COMPACT_EVERY = 50  # micro-batches between compactions of a job's logs
 
 
 @dataclass(frozen=True)
@@ -35,22 +37,49 @@ class Output:
         return self.path("_checkpoint")
 
 
-def _start(stream: DataFrame, mode: str, sink, out: Output, processing_time: str | None) -> StreamingQuery:
-    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", out.checkpoint)
+def _start(
+    stream: DataFrame,
+    mode: str,
+    sink,
+    out: Output,
+    processing_time: str | None,
+    logs: list[tuple[str, str, list[str] | None]] = (),
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Start ``sink`` per micro-batch; every ``compact_every`` batches compact ``logs``.
+
+    ``logs`` lists (folder, schema, key) per log; key None marks an append-only log.
+    """
+
+    def run(df: DataFrame, batch_id: int) -> None:
+        sink(df, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            for path, ddl, key in logs:
+                changelog.compact(df.sparkSession, path, ddl, batch_id, key)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(run).option("checkpointLocation", out.checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _write_to(log: str, df: DataFrame, batch_id: int) -> None:
+    changelog.write_version(df, log, batch_id)
+
+
 _RAW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+_TICKET_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TICKET_SCHEMA.fields)
 
 
 # First arrivals.
 
 
-def start_first_arrivals(landed: DataFrame, out: Output, processing_time: str | None = None) -> StreamingQuery:
+def start_first_arrivals(
+    landed: DataFrame, out: Output, processing_time: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     log = out.path("first_arrivals")
     changes = tickets.first_arrival_changes(landed)
-    return _start(changes, "update", lambda df, b: changelog.write_version(df, log, b), out, processing_time)
+    sink = functools.partial(_write_to, log)
+    return _start(changes, "update", sink, out, processing_time, [(log, _RAW_DDL, ["fault_id"])], compact_every)
 
 
 def first_arrivals(spark: SparkSession, out: Output) -> DataFrame:
@@ -71,9 +100,16 @@ def _trend_batch(staged: DataFrame, batch_id: int, out: Output) -> None:
     tickets.apply_survivor_changes(staged, batch_id, out.path("survivors"), consume)
 
 
-def start_monthly_trend(landed: DataFrame, out: Output, processing_time: str | None = None) -> StreamingQuery:
+def _survivor_log(out: Output) -> tuple[str, str, list[str]]:
+    return (out.path("survivors"), tickets.SURVIVORS_DDL, ["fault_id"])
+
+
+def start_monthly_trend(
+    landed: DataFrame, out: Output, processing_time: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     staged = tickets.stage_landed(landed)
-    return _start(staged, "append", lambda df, b: _trend_batch(df, b, out), out, processing_time)
+    logs = [_survivor_log(out), (out.path("monthly_trend"), _TREND_DDL, _TREND_KEY)]
+    return _start(staged, "append", lambda df, b: _trend_batch(df, b, out), out, processing_time, logs, compact_every)
 
 
 def monthly_trend(spark: SparkSession, out: Output) -> DataFrame:
@@ -91,18 +127,30 @@ def _sites_batch(staged: DataFrame, batch_id: int, out: Output, with_statistics:
     tickets.apply_survivor_changes(staged, batch_id, out.path("survivors"), consume)
 
 
-def start_fault_sites(landed: DataFrame, out: Output, processing_time: str | None = None) -> StreamingQuery:
+def _sites_log(out: Output) -> tuple[str, str, list[str]]:
+    return (out.path("fault_sites"), tickets.SITE_DDL, SITE_KEY)
+
+
+def start_fault_sites(
+    landed: DataFrame, out: Output, processing_time: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     staged = tickets.stage_landed(landed)
-    return _start(staged, "append", lambda df, b: _sites_batch(df, b, out, False), out, processing_time)
+    logs = [_survivor_log(out), _sites_log(out)]
+    sink = functools.partial(_sites_batch, out=out, with_statistics=False)
+    return _start(staged, "append", sink, out, processing_time, logs, compact_every)
 
 
 def fault_sites(spark: SparkSession, out: Output) -> DataFrame:
     return changelog.current(spark, out.path("fault_sites"), tickets.SITE_DDL, SITE_KEY).filter(F.col("num") > 0)
 
 
-def start_fault_statistics(landed: DataFrame, out: Output, processing_time: str | None = None) -> StreamingQuery:
+def start_fault_statistics(
+    landed: DataFrame, out: Output, processing_time: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     staged = tickets.stage_landed(landed)
-    return _start(staged, "append", lambda df, b: _sites_batch(df, b, out, True), out, processing_time)
+    logs = [_survivor_log(out), _sites_log(out), (out.path("statistics"), tickets.STAT_DDL, STAT_KEY)]
+    sink = functools.partial(_sites_batch, out=out, with_statistics=True)
+    return _start(staged, "append", sink, out, processing_time, logs, compact_every)
 
 
 def fault_statistics(spark: SparkSession, out: Output) -> DataFrame:
@@ -114,24 +162,31 @@ def fault_statistics(spark: SparkSession, out: Output) -> DataFrame:
 # Repeat alerts.
 
 
-def start_repeat_alerts(landed: DataFrame, out: Output, processing_time: str | None = None) -> StreamingQuery:
+def start_repeat_alerts(
+    landed: DataFrame, out: Output, processing_time: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     from ..operators import cleanse
 
     seen, counts, alerts = out.path("seen"), out.path("site_counts"), out.path("alerts")
     staged = cleanse.require_fields(cleanse.stage_strings(landed.select(*RAW_COLUMNS)))
     rows = cleanse.filter_field_lengths(cleanse.filter_access_method(cleanse.fill_defaults(staged)))
+    logs = [(seen, "fault_id string", None), (counts, tickets.SITE_DDL, SITE_KEY), (alerts, _ALERT_DDL, None)]
     return _start(
         rows,
         "append",
         lambda df, b: tickets.alert_step(df, b, seen, counts, alerts),
         out,
         processing_time,
+        logs,
+        compact_every,
     )
 
 
+_ALERT_DDL = ", ".join(f"{c} string" for c in SITE_KEY) + ", fault_id string, alert_at timestamp"
+
+
 def repeat_alerts(spark: SparkSession, out: Output) -> DataFrame:
-    ddl = ", ".join(f"{c} string" for c in SITE_KEY) + ", fault_id string, alert_at timestamp"
-    return changelog.versions(spark, out.path("alerts"), ddl).drop("batch_id")
+    return changelog.versions(spark, out.path("alerts"), _ALERT_DDL).drop("batch_id")
 
 
 # Daily counts with a lateness allowance.
@@ -151,15 +206,21 @@ def daily_counts(landed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFra
 
 
 def start_daily_counts(
-    landed: DataFrame, out: Output, lateness: str = DEFAULT_LATENESS, processing_time: str | None = None
+    landed: DataFrame,
+    out: Output,
+    lateness: str = DEFAULT_LATENESS,
+    processing_time: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     log = out.path("daily_counts")
     return _start(
         daily_counts(landed, lateness),
         "append",
-        lambda df, b: changelog.write_version(df, log, b),
+        functools.partial(_write_to, log),
         out,
         processing_time,
+        [(log, "fault_day date, tickets bigint", None)],
+        compact_every,
     )
 
 
@@ -170,7 +231,9 @@ def closed_daily_counts(spark: SparkSession, out: Output) -> DataFrame:
 # Export lines.
 
 
-def start_line_ingest(line_stream: DataFrame, out: Output, processing_time: str | None = None) -> StreamingQuery:
+def start_line_ingest(
+    line_stream: DataFrame, out: Output, processing_time: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     landed, quarantine = out.path("landed"), out.path("quarantine")
     return _start(
         line_stream,
@@ -178,6 +241,8 @@ def start_line_ingest(line_stream: DataFrame, out: Output, processing_time: str
         lambda df, b: lines.land_lines(df, b, landed, quarantine),
         out,
         processing_time,
+        [(landed, _TICKET_DDL, None)],
+        compact_every,
     )
 
 

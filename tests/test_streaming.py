@@ -67,3 +67,19 @@ def test_first_arrivals_and_alerts(spark, scratch):
     alerts = [(r.fault_id, r.detail) for r in jobs.repeat_alerts(spark, alerts_out).collect()]
     # Site A counts first arrivals T1, T2, T5, T6 (T3 and T4 fail the filters): T6 is the fourth.
     assert alerts == [("T6", "A")]
+
+
+def test_compacted_logs_give_the_same_results(spark, scratch):
+    import functools
+
+    cases = [
+        (jobs.start_fault_statistics, jobs.fault_statistics),
+        (jobs.start_monthly_trend, jobs.monthly_trend),
+        (jobs.start_repeat_alerts, jobs.repeat_alerts),
+        (jobs.start_first_arrivals, jobs.first_arrivals),
+    ]
+    for i, (start, read) in enumerate(cases):
+        plain = _replay(spark, os.path.join(scratch, f"plain{i}"), functools.partial(start, compact_every=0))
+        compacted = _replay(spark, os.path.join(scratch, f"compact{i}"), functools.partial(start, compact_every=1))
+        assert sorted(map(tuple, read(spark, plain).collect())) == sorted(map(tuple, read(spark, compacted).collect()))
+    assert os.path.isdir(os.path.join(scratch, "compact0", "out", "survivors", "_base"))
