@@ -3,6 +3,7 @@
     python -m faultlens list
     python -m faultlens run fault_statistics --tables /data/tables --out /data/out/statistics
     python -m faultlens refresh --exports /data/exports/2024-01-02 --store /data/serving --work /data/work/run-1
+    python -m faultlens ingest --exports /data/exports --work /data/ingest
     python -m faultlens stream fault_statistics --landed /data/landed --out /data/live/statistics --every "1 minute"
 """
 
@@ -54,6 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--work", required=True, help="folder for this run's stage tables")
     refresh.add_argument("--as-of")
     refresh.add_argument("--master")
+    incremental = sub.add_parser("ingest", help="ingest export files that arrived since the last run")
+    incremental.add_argument("--exports", required=True)
+    incremental.add_argument("--work", required=True, help="folder holding progress, landed lines and the raw table")
+    incremental.add_argument("--files-per-batch", type=int, default=100)
+    incremental.add_argument("--master")
     stream = sub.add_parser("stream", help="run a streaming job over landed tickets (Parquet files as they arrive)")
     stream.add_argument("job", choices=sorted(STREAM_JOBS))
     stream.add_argument("--landed", required=True, help="folder where landed ticket files arrive")
@@ -73,6 +79,10 @@ def main(argv: list[str] | None = None) -> int:
     from .sources.store import FolderStore
 
     spark = build_session(args.master)
+    if args.command == "ingest":
+        raw = pipelines.ingest_exports_incrementally(spark, args.exports, args.work, args.files_per_batch)
+        print(f"raw tickets: {raw.count()}")
+        return 0
     if args.command == "stream":
         from .schema import RAW_SCHEMA
         from .streaming import jobs as stream_jobs

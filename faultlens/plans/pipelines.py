@@ -211,3 +211,25 @@ def refresh_fault_reports(
     ]
     counts += publish_reports(spark, stage, store, f"{work}/csv")
     return _counts(spark, counts)
+
+
+def ingest_exports_incrementally(
+    spark: SparkSession, exports_path: str, work_dir: str, files_per_batch: int = 100
+) -> DataFrame:
+    """Ingest the export files that arrived since the last run, then rewrite the raw table.
+
+    Progress lives in ``work_dir``: the streaming checkpoint records committed
+    files, so a run stopped part-way resumes without losing or doubling lines,
+    and a file seen before under the same path is not read again. The raw table
+    is one row per fault_id over every line ever landed (dedup rule of
+    ``dedup_tickets``); invalid lines accumulate in the quarantine log.
+    """
+    from ..streaming import jobs as stream_jobs
+    from ..streaming.lines import export_file_stream
+
+    out = stream_jobs.Output(work_dir)
+    stream = export_file_stream(spark, exports_path, max_files_per_trigger=files_per_batch)
+    stream_jobs.start_line_ingest(stream, out).awaitTermination()
+    raw_path = out.path("raw")
+    stream_jobs.ingested_raw(spark, out).write.mode("overwrite").parquet(raw_path)
+    return spark.read.parquet(raw_path)
