@@ -210,3 +210,24 @@ def repeat_fault_rate(tickets: DataFrame) -> DataFrame:
         repeats.alias("repeat_tickets"),
         F.round(repeats / F.col("tickets"), 6).alias("repeat_rate"),
     )
+
+
+LATENESS_DAYS = 30
+
+
+def late_arrivals(landed: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Per province and fault month: landed tickets, those that landed more than
+    ``lateness_days`` after their fault day, and the longest delay in days.
+
+    Delays are counted in UTC days from received_at to fault_time. Rows without
+    a province or fault day are left out. This is what a lateness allowance of
+    ``lateness_days`` would drop from a stream ordered by arrival.
+    """
+    arrived = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    delay = F.datediff(arrived, F.col("fault_time"))
+    rows = landed.filter(F.col("province").isNotNull() & F.col("fault_time").isNotNull())
+    return rows.groupBy("province", F.date_format("fault_time", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(delay > lateness_days).alias("late_tickets"),
+        F.max(delay).alias("max_delay_days"),
+    )

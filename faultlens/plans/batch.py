@@ -311,3 +311,8 @@ def repeat_fault_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: lines received, valid, and rejected by rule."""
     return ingest.export_quality(_lines(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed tickets per province and fault month that arrived more than 30 days late."""
+    return reports.late_arrivals(_raw(spark, tables_dir))
