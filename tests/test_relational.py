@@ -52,3 +52,25 @@ def test_number_rows_spreads_runs_of_equal_rows(spark):
     sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert sorted(r.row_id for r in numbered.collect()) == list(range(1, 4011))
     assert max(sizes) < 4000
+
+
+def test_keep_first_matches_brute_force(spark):
+    from faultlens.functions.ordering import Order
+
+    rng = random.Random(23)
+    rows = [
+        (rng.choice(["a", "b", "c", None]), rng.choice([1, 2, 3, None]), rng.choice(["x", "y", "", None]), i)
+        for i in range(2000)
+    ]
+    df = spark.createDataFrame(rows, "k string, n int, s string, i int").repartition(6)
+    order = [Order("n", descending=True, nulls_last=True), Order("s", nulls_last=False), Order("i")]
+    got = {r.k: (r.n, r.s, r.i) for r in keep_first(df, ["k"], order).collect()}
+
+    def key(r):
+        n, s, i = r[1], r[2], r[3]
+        return (n is None, -(n or 0), s is not None, s or "", i)
+
+    expected = {}
+    for r in sorted(rows, key=key):
+        expected.setdefault(r[0], (r[1], r[2], r[3]))
+    assert got == expected
