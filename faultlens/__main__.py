@@ -31,8 +31,11 @@ def _jobs() -> dict:
     jobs = {}
     for module in (batch, sinks):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = [p.name for p in params[:2]] == ["spark", "tables_dir"] and all(
+                p.default is not inspect.Parameter.empty for p in params[2:]
+            )
+            if fn.__module__ == module.__name__ and not name.startswith("_") and runnable:
                 jobs[name] = fn
     jobs["load_fault_tables"] = pipelines.load_fault_tables_job
     jobs["publish_reports"] = pipelines.publish_reports_job
