@@ -13,7 +13,7 @@ import argparse
 import inspect
 import sys
 
-from .plans import batch, pipelines, sinks
+from .plans import batch, scheduled, sinks
 
 
 # Streaming jobs over landed tickets: (start function, reader of the current result).
@@ -37,8 +37,8 @@ def _jobs() -> dict:
             )
             if fn.__module__ == module.__name__ and not name.startswith("_") and runnable:
                 jobs[name] = fn
-    jobs["load_fault_tables"] = pipelines.load_fault_tables_job
-    jobs["publish_reports"] = pipelines.publish_reports_job
+    jobs["load_fault_tables"] = scheduled.load_fault_tables_job
+    jobs["publish_reports"] = scheduled.publish_reports_job
     return jobs
 
 
@@ -83,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     if args.command == "ingest":
-        raw = pipelines.ingest_exports_incrementally(spark, args.exports, args.work, args.files_per_batch)
+        raw = scheduled.ingest_exports_incrementally(spark, args.exports, args.work, args.files_per_batch)
         print(f"raw tickets: {raw.count()}")
         return 0
     if args.command == "stream":
@@ -97,7 +97,7 @@ def main(argv: list[str] | None = None) -> int:
         getattr(stream_jobs, read)(spark, out).show(20, truncate=False)
         return 0
     if args.command == "refresh":
-        result = pipelines.refresh_fault_reports(spark, args.exports, FolderStore(args.store), args.work, args.as_of)
+        result = scheduled.refresh_fault_reports(spark, args.exports, FolderStore(args.store), args.work, args.as_of)
         result.show(50, truncate=False)
         return 0
     if args.job not in jobs:

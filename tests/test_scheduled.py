@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from faultlens.plans import pipelines
+from faultlens.plans import scheduled
 from faultlens.schema import TICKET_COLUMNS
 from faultlens.sources.store import FolderStore
 
@@ -41,7 +41,7 @@ def test_strict_ingest_fails_and_writes_nothing(spark, scratch):
     _write_exports(exports, {**GOOD, "fault_export_20190306_00001.txt": [_line("FD6", day="2019/03/06")]})
     raw = os.path.join(scratch, "raw")
     with pytest.raises(Exception, match="invalid ticket line"):
-        pipelines.ingest_exports(spark, exports, raw)
+        scheduled.ingest_exports(spark, exports, raw)
     assert not glob.glob(os.path.join(raw, "*.parquet"))
 
 
@@ -49,7 +49,7 @@ def test_permissive_ingest_quarantines_with_line_numbers(spark, scratch):
     exports = os.path.join(scratch, "exports")
     bad = {"fault_export_20190306_00001.txt": [_line("FD6"), _line("FD7", day="2019/03/06"), "too\tshort"]}
     _write_exports(exports, {**GOOD, **bad})
-    raw = pipelines.ingest_exports(spark, exports, os.path.join(scratch, "raw"), os.path.join(scratch, "q"), strict=False)
+    raw = scheduled.ingest_exports(spark, exports, os.path.join(scratch, "raw"), os.path.join(scratch, "q"), strict=False)
     assert sorted(r.fault_id for r in raw.collect()) == ["FD1", "FD2", "FD3", "FD4", "FD5", "FD6"]
     assert {r.fault_id: r.fault_time for r in raw.collect()}["FD1"] == dt.date(2019, 3, 4)
     quarantined = sorted((r.export_file, r.line_no, r.reason) for r in spark.read.parquet(os.path.join(scratch, "q")).collect())
@@ -62,10 +62,10 @@ def test_permissive_ingest_quarantines_with_line_numbers(spark, scratch):
 def test_load_twice_appends_batch_and_returns_same_statistics(spark, scratch):
     exports = os.path.join(scratch, "exports")
     _write_exports(exports, GOOD)
-    raw = pipelines.ingest_exports(spark, exports, os.path.join(scratch, "raw"))
+    raw = scheduled.ingest_exports(spark, exports, os.path.join(scratch, "raw"))
     store = FolderStore(os.path.join(scratch, "serving"))
-    first = sorted(tuple(r) for r in pipelines.load_fault_tables(spark, raw, store, AS_OF, os.path.join(scratch, "s1")).collect())
-    second = sorted(tuple(r) for r in pipelines.load_fault_tables(spark, raw, store, AS_OF, os.path.join(scratch, "s2")).collect())
+    first = sorted(tuple(r) for r in scheduled.load_fault_tables(spark, raw, store, AS_OF, os.path.join(scratch, "s1")).collect())
+    second = sorted(tuple(r) for r in scheduled.load_fault_tables(spark, raw, store, AS_OF, os.path.join(scratch, "s2")).collect())
     assert first == second
     assert {r[-1] for r in first} == {AS_OF}
     clean = 4  # FD4 names a fault as its access method
@@ -80,11 +80,11 @@ def test_refresh_publishes_every_table(spark, scratch):
     _write_exports(exports, GOOD)
     store = FolderStore(os.path.join(scratch, "serving"))
     work = os.path.join(scratch, "work")
-    counts = {r.table_name: r.row_count for r in pipelines.refresh_fault_reports(spark, exports, store, work, AS_OF).collect()}
+    counts = {r.table_name: r.row_count for r in scheduled.refresh_fault_reports(spark, exports, store, work, AS_OF).collect()}
     assert list(counts)[:4] == ["raw", "source_data", "fault_data", "statistics"]
-    assert set(counts) == {"raw", "source_data", "fault_data", "statistics", *pipelines.REPORT_TABLES}
+    assert set(counts) == {"raw", "source_data", "fault_data", "statistics", *scheduled.REPORT_TABLES}
     assert counts["raw"] == 5 and counts["source_data"] == 4 and counts["portrait"] == 1
-    for name in pipelines.REPORT_TABLES:
+    for name in scheduled.REPORT_TABLES:
         assert store.read(spark, name).count() == counts[name]
         parts = glob.glob(os.path.join(work, "csv", name, "part-*.csv"))
         with open(parts[0], encoding="utf-8") as f:
