@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.tables import read_table
-from . import decontamination, packing, simhash
+from . import decontamination, packing, quality, simhash
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -48,3 +48,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality measures and whether the rules keep it."""
+    return quality.judge(read_table(spark, tables_dir, "documents"))
