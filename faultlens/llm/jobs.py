@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.tables import read_table
-from . import decontamination, packing, quality, simhash
+from . import decontamination, packing, quality, simhash, toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -53,3 +53,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's quality measures and whether the rules keep it."""
     return quality.judge(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_chain(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityChain:
+    """A chain fitted on the labelled documents of a tables folder."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    return toxicity.fit_chain(toxicity.labelled_sample(documents, labels))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, overall and by category, and the verdict."""
+    judged = toxicity.classify(read_table(spark, tables_dir, "documents"), toxicity_chain(spark, tables_dir))
+    return judged.select("doc_id", "is_toxic", "toxicity", "toxicity_by_category")
