@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
+MIN_ROWS = 10  # fewer bad pages may share tokens by chance
 _BAD = "label:bad"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -63,11 +64,12 @@ def mine_rules(
     """(token, antecedent): token combinations that imply a bad page, filed under their rarest token.
 
     ``labelled`` has a URL and a boolean per row. A combination must occur with
-    bad pages in at least ``min_support`` of all rows.
+    bad pages in at least ``min_support`` of all rows and in ``MIN_ROWS`` rows.
     """
+    support = min(1.0, max(min_support, MIN_ROWS / max(1, labelled.count())))
     label = F.when(F.col(bad_col), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))
     baskets = labelled.select(F.concat(url_tokens(F.col(url_col)), label).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(_BAD))).select("antecedent")
     counts = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
     return (
