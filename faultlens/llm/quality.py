@@ -17,16 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .expressions import let
+
 SPACE = r"\x20\x09-\x0D"
 MIN_WORDS = 50
 SAMPLE_ROWS = 1_000
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _count(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("long")
 
@@ -46,7 +43,7 @@ def _lines(text: Column) -> Column:
 
 def n_duplicate_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    return _let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
+    return let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
 def _repeated_words(words: Column) -> Column:
@@ -73,15 +70,15 @@ def _repeated_words(words: Column) -> Column:
     def count(hashes: Column) -> Column:
         ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
         repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(repeats, _let(_let(ordered, repeated_starts), covered)).otherwise(F.lit(0))
+        return F.when(repeats, let(let(ordered, repeated_starts), covered)).otherwise(F.lit(0))
 
-    return _let(hashes, count).cast("long")
+    return let(hashes, count).cast("long")
 
 
 def measures(text: Column) -> Column:
     """Struct of n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words; all 0 for a null text."""
     text = F.coalesce(text, F.lit(""))
-    return _let(
+    return let(
         _words(text),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -125,7 +122,7 @@ def _on_demand(text: Column) -> dict[str, Column]:
         "word_chars": F.length(F.regexp_replace(text, f"[{SPACE}]+", "")).cast("long"),
         "n_symbols": n_symbols(text),
         "n_dup_lines": n_duplicate_lines(text),
-        "n_repeat_words": _let(_words(text), _repeated_words),
+        "n_repeat_words": let(_words(text), _repeated_words),
     }
 
 
@@ -196,13 +193,13 @@ def keep_good(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rules = order_rules(documents, BASE_RULES + STYLE_RULES, text_col)
-    counts = _let(
+    counts = let(
         _words(text),
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars")
         ),
     )
-    passes = _let(
+    passes = let(
         counts,
         lambda m: cascade(rules, text, _on_demand(text) | {"n_words": m["n_words"], "word_chars": m["word_chars"]}),
     )

@@ -19,6 +19,7 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .expressions import let
 from .storage import stored
 
 SAMPLE_ROWS = 20_000  # labelled documents used for training, whatever the size of the corpus
@@ -31,17 +32,17 @@ _STEMS = (4, 5, 6)
 
 
 def terms(text: Column) -> Column:
-    """The distinct lower-case words of a text and the stems (first 4, 5 and 6 letters) of longer words.
+    """The distinct lower-case words of a text, and for each the stems (first 4, 5 and 6 letters) that are shorter.
 
-    Stems catch inflected and newly built forms of a word seen in training.
+    Several words can share a stem, which is then repeated. Stems catch inflected and newly built forms of a word seen in training.
     """
     words = F.array_distinct(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+"), lambda w: w != ""))
 
-    def stems(length: int) -> Column:
+    def stems(words: Column, length: int) -> Column:
         longer = F.filter(words, lambda w: F.length(w) > length)
         return F.transform(longer, lambda w: F.concat(F.substring(w, 1, length), F.lit("*")))
 
-    return F.array_distinct(F.flatten(F.array(words, *map(stems, _STEMS))))
+    return let(words, lambda words: F.flatten(F.array(words, *[stems(words, length) for length in _STEMS])))
 
 
 def labelled_sample(
@@ -53,7 +54,7 @@ def labelled_sample(
     chosen = known.select(id_col, F.col(label_col).cast("double").alias("_toxic")).orderBy(F.xxhash64(id_col), "_toxic").limit(rows)
     # At most ``rows`` ids and numbers, so the broadcast is bounded.
     return documents.join(F.broadcast(chosen.dropDuplicates([id_col])), id_col).select(
-        terms(F.col(text_col)).alias("terms"), F.col(lang_col).alias("lang"), F.col("_toxic").alias(TOXIC)
+        F.array_distinct(terms(F.col(text_col))).alias("terms"), F.col(lang_col).alias("lang"), F.col("_toxic").alias(TOXIC)
     )
 
 
@@ -108,12 +109,19 @@ class ToxicityChain:
             return documents.withColumns({"toxicity": F.lit(0.0), "toxicity_by_category": F.lit(None).cast("map<string,double>")})
         vocabulary = sorted({term for link in self.links for term in link.term_weights})
         known = F.array_intersect(terms(F.col(text_col)), F.array(*map(F.lit, vocabulary)).cast("array<string>"))
-        scored = documents.withColumn("_known", known)
-        columns = [f"_p{i}" for i in range(len(self.links))]
-        for i, link in enumerate(self.links):
-            scored = scored.withColumn(columns[i], link.probability(F.col("_known"), [F.col(c) for c in columns[:i]]))
-        by_category = F.create_map(*[x for c, link in zip(columns, self.links) for x in (F.lit(link.category), F.col(c))])
-        return scored.withColumns({"toxicity": F.col(columns[-1]), "toxicity_by_category": by_category}).drop("_known", *columns)
+
+        def probabilities(known: Column, earlier: list[Column]) -> Column:
+            if len(earlier) == len(self.links):
+                return F.array(*earlier)
+            following = self.links[len(earlier)].probability(known, earlier)
+            return let(following, lambda p: probabilities(known, [*earlier, p]))
+
+        # One expression, so that a filter on the result is not evaluated link by link over and over.
+        scored = documents.withColumn("_chain", let(known, lambda known: probabilities(known, [])))
+        categories = F.array(*[F.lit(link.category) for link in self.links])
+        return scored.withColumns(
+            {"toxicity": F.col("_chain")[len(self.links) - 1], "toxicity_by_category": F.map_from_arrays(categories, F.col("_chain"))}
+        ).drop("_chain")
 
 
 def _fit_link(rows: DataFrame, category: str, label: str, vocabulary: list[str], earlier: list[str]) -> Link:
@@ -122,7 +130,8 @@ def _fit_link(rows: DataFrame, category: str, label: str, vocabulary: list[str],
         featuresCol="_inputs", labelCol=label, regParam=1e-4, elasticNetParam=1.0, maxIter=20, standardization=False
     )
     inputs = VectorAssembler(inputCols=["_counts", *earlier], outputCol="_inputs").transform(rows)
-    model = learner.fit(inputs.select("_inputs", label))
+    # Every iteration is a job over the bounded sample, so few tasks are faster than many.
+    model = learner.fit(inputs.select("_inputs", label).coalesce(4))
     weights = model.coefficients.toArray().tolist()
     by_term = {term: weight for term, weight in zip(vocabulary, weights) if weight}
     # With no example of a class the intercept is infinite; a large one behaves alike.
