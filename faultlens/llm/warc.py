@@ -54,10 +54,14 @@ def write_archives(
     )
     shared = (
         rows.filter(F.col("size") >= min_shared_bytes)
-        .groupBy("digest")
+        .groupBy(F.unhex("digest").alias("key"))
         .agg(F.max("id").alias("original"), F.count(F.lit(1)).alias("copies"))
         .filter("copies > 1")
+        .select("key", "original")
     )
+    # As a stored table its size is known: Spark sends it to every task if it is
+    # small, which spares shuffling the payloads, and joins by shuffle otherwise.
+    shared = stored(shared, "warc-shared-payloads")
     revisit = F.col("original").isNotNull() & ~F.col("id").eqNullSafe(F.col("original"))
 
     def lines(*fields: tuple[str, Column | str]) -> Column:
@@ -80,7 +84,7 @@ def write_archives(
         ("Content-Type", "application/http;msgtype=response"),
         ("Content-Length", F.octet_length("block").cast("string")),
     )
-    records = rows.join(shared, "digest", "left").withColumn("block", block)
+    records = rows.join(shared, F.unhex("digest") == F.col("key"), "left").withColumn("block", block)
     records.select(F.concat(F.lit(MAGIC), header, F.col("block")).alias("value")).write.option("lineSep", RECORD_END).text(path)
 
 
