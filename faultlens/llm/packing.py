@@ -10,6 +10,8 @@ offsets. A document that crosses a cut continues in the next sequence.
 
 from __future__ import annotations
 
+import string
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,22 +25,49 @@ CAPACITY = 2048
 END_TOKEN = 1
 _ID_BYTES = 4
 _CACHED_WORDS = 400_000
+_LAST_LATIN = "\u024f"
+
+
+def _byte_characters() -> dict[int, str]:
+    """The characters by which byte-level vocabularies write bytes: visible Latin-1 as itself, the rest from 256 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_CHARACTERS = _byte_characters()
 
 
 class _WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit integers, looked up once per word.
 
-    Holds for tokenizers that drop white space and never join text across it.
+    Holds for byte-level tokenizers that ignore case, drop white space and never
+    join text across it, or letters with punctuation. A word of Latin letters is
+    then a single piece, so its ids come straight from the tokenizer's model,
+    without the far slower normalising and splitting that other words need.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._model = self._tokenizer.model
+
+    def _ids(self, text: str) -> bytes:
+        letters = text.rstrip(string.punctuation)
+        plain = letters.lower()
+        if not plain.isalpha() or not (plain.isascii() or max(plain) <= _LAST_LATIN):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        elif len(letters) < len(text):
+            return self[letters.encode()] + self[text[len(letters) :].encode()]
+        else:
+            if not plain.isascii():
+                plain = plain.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = [token.id for token in self._model.tokenize(plain)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        value = b"".join(i.to_bytes(_ID_BYTES, "little") for i in ids)
+        value = self._ids(word.decode("utf-8", "replace"))
         if len(self) < _CACHED_WORDS:
             self[word] = value
         return value
