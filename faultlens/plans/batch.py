@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions import timestamps
 from ..functions.timestamps import resolve_as_of
 from ..functions.ordering import asc, desc
-from ..operators import address, approx, cleanse, history, ingest, measures, relational, reports
+from ..operators import address, approx, cleanse, history, ingest, measures, recurrence, relational, reports
 from ..schema import SITE_KEY
+from ..session import work_folder
 from .tables import read_table
 
 
@@ -316,3 +317,32 @@ def export_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed tickets per province and fault month that arrived more than 30 days late."""
     return reports.late_arrivals(_raw(spark, tables_dir))
+
+
+# How faults come back.
+
+
+def hot_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each province's accounts ranked by repeat tickets."""
+    return recurrence.hot_accounts(_sites(spark, tables_dir))
+
+
+def repeat_fault_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and longest days between the tickets of each site with repeats."""
+    return recurrence.repeat_fault_intervals(upsert_source_data(spark, tables_dir))
+
+
+def fault_follow_ups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which faults follow which at the same premises within 30 days."""
+    # The counts are used three times; storing their few columns saves merging the tables again.
+    tickets = upsert_source_data(spark, tables_dir).select(*recurrence.PREMISES, "fault_time", "fault")
+    path = work_folder(spark, "current-tickets")
+    tickets.write.parquet(path)
+    return recurrence.fault_follow_ups(spark.read.parquet(path))
+
+
+def ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each landed ticket, written as the history table and read back."""
+    path = work_folder(spark, "ticket-history")
+    history.ticket_history(_raw(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
