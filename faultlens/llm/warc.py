@@ -27,7 +27,10 @@ from .storage import stored
 MIN_SHARED_BYTES = 1_000
 RECORD_END = "\r\n\r\n"
 MAGIC = "WARC/1.1\r\n"
-_BETWEEN = RECORD_END + MAGIC
+# Where archives are cut for reading: a line of its own, so no header field can hold it. Its first
+# character does not recur in it, as Hadoop's line reader misses a separator that starts inside a
+# false start of another one when its buffer ends there. The line's last character starts the next piece.
+_CUT = "\nWARC/1.1\r"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FIELD = re.compile(rb"^([^:\r\n]+):[ \t]*([^\r\n]*)\r?$", re.M)
 
@@ -117,16 +120,16 @@ def _segments(spark: SparkSession, path: str, with_text: bool) -> DataFrame:
             for i, text in enumerate(texts):
                 if place != (files[i], splits[i]):
                     place, at = (files[i], splits[i]), 0
-                size, starts_file = len(text) + len(_BETWEEN), splits[i] == 0 and at == 0
-                fields, header = _fields(text) if not starts_file or text.startswith(MAGIC.encode()) else ({}, 0)
+                size, start = len(text) + len(_CUT), MAGIC if splits[i] == 0 and at == 0 else "\n"
+                fields, header = _fields(text) if text.startswith(start.encode()) else ({}, 0)
                 length = _length(fields)
-                rows.append((at, size, None if length is None else header + length + len(_BETWEEN)))
+                rows.append((at, size, None if length is None else header + length + len(RECORD_END + _CUT) - 1))
                 at += size
             numbers = [pa.array(column, pa.int64()) for column in zip(*rows)] if rows else [pa.array([], pa.int64())] * 3
             columns = [batch.column(0), batch.column(1), *numbers, *([batch.column(2)] if with_text else [])]
             yield pa.RecordBatch.from_arrays(columns, names=["file", "split", "at", "size", "step", "text"][: len(columns)])
 
-    lines = spark.read.option("lineSep", _BETWEEN).text(path)
+    lines = spark.read.option("lineSep", _CUT).text(path)
     source = lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
     schema = "file string, split bigint, at bigint, size bigint, step bigint"
     return source.mapInArrow(compute, f"{schema}, text binary" if with_text else schema)
@@ -235,7 +238,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             F.aggregate(
                 F.slice("parts", F.lit(2), F.size("parts")),
                 F.col("parts")[0]["text"],
-                lambda text, part: F.concat(text, F.lit(_BETWEEN.encode()), part["text"]),
+                lambda text, part: F.concat(text, F.lit(_CUT.encode()), part["text"]),
             ).alias("text")
         )
     )

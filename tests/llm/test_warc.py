@@ -63,3 +63,22 @@ def test_empty_table_and_truncated_archive(spark, scratch):
     with open(f"{scratch}/broken.warc", "wb") as broken:
         broken.write(whole + b"WARC/1.1\r\nno header end")
     assert [r[4] for r in read(spark, f"{scratch}/broken.warc")] == [b"one", b"two", b"two"]
+
+
+def test_records_that_end_in_a_line_break_at_a_read_buffer_edge(spark, scratch):
+    """The line reader fills buffers of 64 KB; record k ends k - 20 bytes after the k-th edge."""
+
+    def record(name, block):
+        header = f"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: http://x/WARC/1.1\r\nContent-Length: {len(block):06}\r\n\r\n"
+        return (header + block + "\r\n\r\n").encode()
+
+    archive, names = b"", []
+    for k in range(1, 41):
+        names += [f"filler-{k:02}", f"revisit-{k:02}"]
+        revisit = record(names[-1], "HTTP/1.1 200 OK\r\n\r\n")
+        room = 65_536 * k + k - 20 - len(archive) - len(revisit) - len(record(names[-2], ""))
+        archive += record(names[-2], "x" * room) + revisit
+    with open(f"{scratch}/edges.warc", "wb") as file:
+        file.write(archive)
+    found = warc.read_archives(spark, f"{scratch}/edges.warc")
+    assert sorted(r.record_id for r in found.select("record_id").collect()) == sorted(names)
