@@ -25,7 +25,13 @@ _HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.I)
 _QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
-HIDDEN = {"head", "script", "style", "template", "title", "noscript", "iframe", "noembed", "noframes", "datalist", "svg", "math", "audio", "video", "object"}
+HIDDEN = {"head", "script", "style", "template", "title", "noscript", "iframe", "noembed", "noframes", "datalist", "audio", "video", "object"}
+# Drawings and formulas: what they hold without showing it, and elements with a place of their own.
+DRAWN = {"svg", "math"}
+HIDDEN_IN_DRAWN = {"defs", "desc", "metadata", "symbol", "clippath", "mask", "marker", "pattern", "annotation", "annotation-xml"}
+_PLACED = re.compile(r"\s[xy]\s*=", re.I)
+# Any other tag ends a head that is still open.
+HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "hr"}
 BLOCKS = SPACED | {
@@ -94,11 +100,11 @@ def _aligned(rows: list[list[list[str]]]) -> list[str]:
 def visible_text(page: str | None) -> str:
     """The text a browser would show, without scripts, hidden elements and the page's head."""
     root = _Block()
-    # tag, block that takes its text, hidden, white space preserved
-    stack: list[tuple[str, _Block, bool, bool]] = [("", root, False, False)]
+    # tag, block that takes its text, hidden, white space preserved, part of a drawing or formula
+    stack: list[tuple[str, _Block, bool, bool, bool]] = [("", root, False, False, False)]
 
     def close() -> None:
-        tag, block, hidden, _ = stack.pop()
+        tag, block, hidden, *_ = stack.pop()
         parent = stack[-1][1]
         if block is parent or hidden:
             return
@@ -136,7 +142,9 @@ def visible_text(page: str | None) -> str:
     while match := _TOKEN.match(page, position):
         position = match.end()
         end, tag, attributes, text = match.groups()
-        _, block, hidden, preserve = stack[-1]
+        if stack[-1][0] == "head" and (text.strip(" \t\n\r\f") if text is not None else tag and not end and tag.lower() not in HEAD):
+            close()
+        _, block, hidden, preserve, drawn = stack[-1]
         if text is not None:
             if not hidden:
                 block.text(html.unescape(text), preserve)
@@ -145,17 +153,26 @@ def visible_text(page: str | None) -> str:
             continue
         tag = tag.lower()
         if end:
+            if tag == "text" and drawn and not hidden:
+                block.text(" ", False)
             close_open({tag}, set() if tag in STRUCTURE else {"td", "th"})
             continue
         if tag in BLOCKS:
             close_open({"p"}, {"td", "th", "li", "div", "table", "blockquote"})
         if tag in IMPLIED_ENDS:
             close_open(*IMPLIED_ENDS[tag])
-        _, block, hidden, preserve = stack[-1]
+        _, block, hidden, preserve, drawn = stack[-1]
         if tag in VOID:
             if not hidden and tag in ("br", "hr"):
                 block.end_line(forced=tag == "br" and not block._line)
             continue
+        if drawn or tag in DRAWN:
+            if attributes.endswith("/"):
+                continue
+            drawn = tag != "foreignobject"
+            hidden = hidden or tag in HIDDEN_IN_DRAWN
+            if not hidden and (tag == "text" or tag == "tspan" and _PLACED.search(attributes)):
+                block.text(" ", False)
         if attributes:
             style = attributes if "style" in attributes.lower() else ""
             hidden = hidden or bool(_HIDDEN_STYLE.search(style) or _HIDDEN_ATTRIBUTE.search(_QUOTED.sub("", attributes)))
@@ -172,7 +189,7 @@ def visible_text(page: str | None) -> str:
             if tag not in ("td", "th", "tr", "tbody", "thead", "tfoot"):
                 block.end_line()
             block = _Block()
-        stack.append((tag, block, hidden, preserve or tag == "pre"))
+        stack.append((tag, block, hidden, preserve or tag == "pre", drawn))
     while len(stack) > 1:
         close()
     root.end_line()

@@ -24,6 +24,12 @@ CASES = [
     ("<b>bold</b><i>and</i> not <a href='>'>link</a>", "boldand not link"),
     ("</p></div>x</table>", "x"), ("<p>open <b>never closed", "open never closed"),
     ("<" * 2000, "<" * 2000), ("<div>" * 3000 + "deep", "deep"),
+    ("<head><title>t</title><p>hello", "hello"), ("<html><head>\n<meta charset=utf-8><title>t</title>\nhello <b>you</b>", "hello you"),
+    ("<head><noscript><p>a</p></noscript><style>b</style><!-- c --></head>d", "d"), ("<head><title>t</title><body>hello", "hello"),
+    ("a <svg><title>t</title><desc/><defs><text>no</text></defs><path d='M0'/><text>b</text><text>c</text></svg>d", "a b c d"),
+    ("<svg><style/><text><tspan x='0'>two</tspan><tspan x='0'>lines</tspan></text></svg><p>after", "two lines\n\nafter"),
+    ("<svg><foreignObject><div>in</div></foreignObject></svg>", "in"), ("<svg/><text>a</text>b", "ab"),
+    ("so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x = 1</annotation></math>", "so x=1"),
 ]
 
 
