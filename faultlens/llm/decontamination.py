@@ -200,7 +200,13 @@ def remove_contaminated(
     documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW_WORDS,
 ) -> DataFrame:
-    """``documents`` without the contaminated ones; rows that share an id (or lack one) stay or go together."""
-    overlap = benchmark_overlap(documents, benchmark, id_col, text_col, item_col, item_text_col, window)
-    bad = overlap.filter("contaminated").select(F.col(id_col).alias("_bad"))
-    return documents.join(bad, F.col(id_col).eqNullSafe(F.col("_bad")), "left_anti")
+    """``documents`` without the contaminated ones.
+
+    Each row is judged by its own text, also if other rows share its id or none has one.
+    """
+    # Ids may be missing or repeated; rows with the same id and text have the same verdict.
+    digest = F.sha2(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")), 256)
+    key = F.concat_ws(":", digest, F.col(id_col).cast("string"))
+    texts = documents.select(key.alias("_bad"), F.col(text_col).alias("_text"))
+    overlap = benchmark_overlap(texts, benchmark, "_bad", "_text", item_col, item_text_col, window)
+    return documents.join(overlap.filter("contaminated").select("_bad"), key == F.col("_bad"), "left_anti")

@@ -79,3 +79,11 @@ def test_sample_documents(spark, tiny):
     assert bad and kept.columns == documents.columns
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in expected} - bad
     assert kept.filter(F.col("doc_id").isin(list(bad))).count() == 0
+
+
+def test_clean_documents_stay_beside_contaminated_ones_with_their_id(spark):
+    quote, clean = "one two three four five", "nothing of the kind"
+    rows = [(None, quote), (None, clean), (None, None), (7, quote), (7, clean), (7, clean), (8, quote)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontamination.remove_contaminated(docs, spark.createDataFrame([(1, quote)], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([r for r in rows if r[1] != quote], key=str)
