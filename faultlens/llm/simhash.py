@@ -249,10 +249,13 @@ def keep_one_per_group(
 ) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Of several rows with that id one stays. Rows without an id all stay, as
-    nothing tells which of them a group would keep.
+    Of several rows of the group with that id one stays. Rows without an id all
+    stay, as nothing tells which of them a group would keep.
     """
-    groups = near_duplicates(documents, id_col, text_col, shingle_words, radius)
-    chosen = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    kept = documents.join(chosen, id_col, "left_semi").dropDuplicates([id_col])
+    # Unrelated texts may share an id, so the text's hash tells apart which group a row is of.
+    key = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")))
+    keyed = documents.withColumn("_key", key)
+    groups = near_duplicates(keyed, "_key", text_col, shingle_words, radius)
+    chosen = groups.select(F.col("component_id").alias("_key")).distinct()
+    kept = keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).select(*documents.columns)
     return kept.unionByName(documents.filter(F.col(id_col).isNull()))

@@ -100,3 +100,10 @@ def test_large_bucket_is_compared_in_slices(spark, monkeypatch):
         assert (a ^ b).bit_count() <= 6 and a > b
         group[root(a)] = root(b)
     assert len({root(p) for p in prints}) == 2
+
+
+def test_unrelated_texts_with_one_id_both_keep_a_document(spark):
+    one, other = "the quick brown fox jumps over the lazy dog", "pack my box with five dozen liquor jugs today"
+    rows = [(1, one), (1, other), (1, one), (1, one.upper()), (2, one), (3, other), (None, other)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text.lower()) for r in kept) == sorted([("1", one), ("1", other), ("None", other)])
