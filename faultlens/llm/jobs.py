@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..plans.tables import read_table
 from ..session import work_folder
-from . import decontamination, html_text, packing, quality, simhash, token_counts, toxicity, url_filter, warc
+from . import decontamination, html_text, mixing, packing, quality, simhash, token_counts, toxicity, url_filter, warc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -104,3 +104,9 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labelled = pages.join(labels, pages.page_id == labels.doc_id).select("url", F.coalesce(bad, F.lit(False)).alias("bad"))
     return url_filter.judge_urls(pages, url_filter.mine_rules(labelled))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    mixed = mixing.mix(read_table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
