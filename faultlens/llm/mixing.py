@@ -32,7 +32,7 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 2_000
 SHUFFLE_SEED = 42
-_BUCKET_ROWS = 50_000
+_BUCKET_ROWS = 2_000
 _SOURCE = ["unnamed", "name"]  # sorts by name, the null source last
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
