@@ -18,8 +18,9 @@ from .strings import blank_to_null
 MIN_FIELDS = 9
 MAX_FIELDS = 16
 
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# \z, not $, which would also match before a final line break.
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Reasons a line is rejected, in the order they are checked.
 REASON_FIELD_COUNT = "field_count"
@@ -34,7 +35,7 @@ def split_fields(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Fields once trailing empty fields are dropped; an empty line has one."""
-    return F.size(F.split(F.regexp_replace(line, "\t+$", ""), "\t", -1))
+    return F.size(F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1))
 
 
 def parse_date(text: Column) -> Column:

@@ -18,7 +18,7 @@ from ..functions.ordering import asc, desc
 from ..operators import address, approx, cleanse, history, ingest, measures, recurrence, relational, reports
 from ..schema import SITE_KEY
 from ..session import work_folder
-from .tables import read_table
+from .tables import read_table, written
 
 
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def filter_field_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleanse_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleanse.cleanse_tickets(_raw(spark, tables_dir))
+    """Landed tickets to the clean-ticket table."""
+    return written(cleanse.cleanse_tickets(_raw(spark, tables_dir)), "clean-tickets")
 
 
 def cleanse_step_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,10 +238,9 @@ def parse_tickets(spark: SparkSession, tables_dir: str, strict: bool = False) ->
 
 
 def quarantine_ticket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines that break the format, with the first rule each breaks."""
-    return ingest.quarantine_lines(_lines(spark, tables_dir)).select(
-        "line_id", "export_file", "line_no", "line", "reason"
-    )
+    """The quarantine table: export lines that break the format, with the first rule each breaks."""
+    rejected = ingest.quarantine_lines(_lines(spark, tables_dir))
+    return written(rejected.select("line_id", "export_file", "line_no", "line", "reason"), "quarantine")
 
 
 # Addresses.

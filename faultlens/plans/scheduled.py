@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import resolve_as_of
-from ..operators import cleanse, ingest, measures, reports
+from ..operators import cleanse, history, ingest, measures, reports
 from ..operators.relational import spread
 from ..schema import SITE_KEY, TICKET_COLUMNS
 from ..session import work_folder
@@ -121,6 +121,29 @@ def load_fault_tables(
     return store.read(spark, "statistics")
 
 
+def upsert_published_tickets(
+    spark: SparkSession, raw: DataFrame, store: TableStore, stage_dir: str | None = None
+) -> DataFrame:
+    """Replace the published ``source_data`` by its merge with the cleansed batch: one row per fault_id.
+
+    The merged rows are staged before the published table is overwritten, so a
+    run that fails in between can be completed from the stage folder. Running
+    the same batch again changes nothing.
+    """
+    stage = _stage(spark, stage_dir, "upsert")
+    merged = history.upsert_tickets(cleanse.cleanse_tickets(raw), store.read(spark, "source_data"))
+    store.write(stage.write(merged, "source_data"), "source_data", "overwrite")
+    return store.read(spark, "source_data")
+
+
+def upsert_source_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw batch merged into a fresh folder store that holds the published clean tickets."""
+    root = work_folder(spark, "upsert")
+    store = FolderStore(f"{root}/serving")
+    store.write(read_table(spark, tables_dir, "source_data"), "source_data", "overwrite")
+    return upsert_published_tickets(spark, read_table(spark, tables_dir, "raw_tickets"), store, f"{root}/stage")
+
+
 def compute_reports(source: DataFrame, sites: DataFrame, statistics: DataFrame) -> dict[str, DataFrame]:
     """The twelve dashboard reports, by serving table name."""
     return {

@@ -14,9 +14,13 @@ _EXACT = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = True
 ) -> DataFrame:
-    """Rows of every CSV file under ``path``; all columns are text unless ``schema`` is given."""
+    """Rows of every CSV file under ``path``; all columns are text unless ``schema`` is given.
+
+    With ``multi_line`` text may hold line breaks, and each file is read by one
+    task. Turn it off to split large single files whose text has none.
+    """
     # Quoted empty text ("") stays empty text; an unquoted empty field is null.
     reader = spark.read.options(**_EXACT).option("multiLine", multi_line).option("nullValue", "\u0000")
     if schema is not None:

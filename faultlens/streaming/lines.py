@@ -17,6 +17,9 @@ from ..schema import TICKET_COLUMNS, TICKET_SCHEMA
 from ..sources.text import CRLF
 from . import changelog
 
+# By default a file stream skips files a week older than the newest one; late exports count like any other.
+KEEP_ALL_FILES = "36500d"
+
 
 def export_file_stream(
     spark: SparkSession, path: str, line_sep: str = CRLF, max_files_per_trigger: int | None = None
@@ -27,7 +30,7 @@ def export_file_stream(
     committed, so a restart skips them and a file seen again under the same
     name is not read twice.
     """
-    reader = spark.readStream.option("lineSep", line_sep)
+    reader = spark.readStream.option("lineSep", line_sep).option("maxFileAge", KEEP_ALL_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(path)

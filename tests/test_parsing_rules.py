@@ -40,7 +40,8 @@ def _samples(seed=11, n=3000):
     alphabet = "0123456789-+/ :x\t１"
     fixed = ["2016-01-05", "2016-1-5", "2016-02-29", "2015-02-29", "2016-13-01", "2016-00-10", "0000-01-01",
              "2016-01-32", "20160105", "2016/01/05", " 2016-01-05", "2016-01-05 10:00:00", "未知", "",
-             "+7", "-0", "007", "2147483647", "2147483648", "-2147483648", "-2147483649", " 3", "1.0", "x", "+", "-"]
+             "+7", "-0", "007", "2147483647", "2147483648", "-2147483648", "-2147483649", " 3", "1.0", "x", "+", "-",
+             "3\n", "3\r", "2020-01-05\n", "2020-01-05\r\n"]
     out = list(fixed)
     for _ in range(n):
         kind = rng.random()
@@ -64,7 +65,7 @@ def test_date_and_int_rules_match_brute_force(spark):
 
 def test_field_count_matches_brute_force(spark):
     rng = random.Random(5)
-    lines = ["", "\t", "\t\t", "a", "a\t", "\ta"] + [
+    lines = ["", "\t", "\t\t", "a", "a\t", "\ta", "a\t\r", "a\t\t\n"] + [
         "\t".join(rng.choice(["", "x", "y z"]) for _ in range(rng.randint(1, 20))) for _ in range(500)
     ]
     df = spark.createDataFrame([(l,) for l in lines], "line string")

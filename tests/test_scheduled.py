@@ -8,10 +8,11 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import time
 
 import pytest
 
-from faultlens.plans import scheduled
+from faultlens.plans import batch, scheduled
 from faultlens.schema import TICKET_COLUMNS
 from faultlens.sources.store import FolderStore
 
@@ -75,6 +76,26 @@ def test_load_twice_appends_batch_and_returns_same_statistics(spark, scratch):
     assert sorted(store.read(spark, "source_data").columns) == sorted(TICKET_COLUMNS)
 
 
+def test_upsert_replaces_published_tickets_once(spark, scratch, odd):
+    store = FolderStore(os.path.join(scratch, "serving"))
+    raw = spark.read.parquet(os.path.join(odd, "raw_tickets.parquet"))
+    store.write(spark.read.parquet(os.path.join(odd, "source_data.parquet")), "source_data", "overwrite")
+    first = sorted(map(tuple, scheduled.upsert_published_tickets(spark, raw, store).collect()))
+    assert first == sorted(map(tuple, batch.upsert_source_data(spark, odd).collect()))
+    assert sorted(map(tuple, scheduled.upsert_published_tickets(spark, raw, store).collect())) == first
+    assert sorted(map(tuple, store.read(spark, "source_data").collect())) == first
+
+
+def test_late_export_files_are_ingested(spark, scratch):
+    exports, work = os.path.join(scratch, "exports"), os.path.join(scratch, "work")
+    _write_exports(exports, GOOD)
+    assert scheduled.ingest_exports_incrementally(spark, exports, work).count() == 5
+    _write_exports(exports, {"fault_export_20190201_00001.txt": [_line("FD9")]})
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(os.path.join(exports, "fault_export_20190201_00001.txt"), (a_month_ago, a_month_ago))
+    assert scheduled.ingest_exports_incrementally(spark, exports, work).count() == 6
+
+
 def test_refresh_publishes_every_table(spark, scratch):
     exports = os.path.join(scratch, "exports")
     _write_exports(exports, GOOD)

@@ -17,6 +17,7 @@ from faultlens.sources.text import read_text, write_text
 ODD_TICKETS = [
     ("T1", "江苏", "南京", "U1", "0001", dt.date(2016, 1, 5), 1, 2, 3, "焦急", "宽带", "报修", "断纤", "线路", "FTTH", "长河路1号"),
     ("T2", " 江苏 ", "南京　", "U2", "", dt.date(2019, 12, 31), -1, 0, 2147483647, "无", "a,b", 'say "hi"', "x", "y", "z", ""),
+    ("T4", "a\nb", "c\rd", "\r\n", "\n", dt.date(2020, 3, 1), 0, 0, 0, 'x"\n"y', "\\", "\\\"\n", "f,\n", "t\\", "a", "\n\n"),
     ("T3", "浙江", "杭州", "U3", "000", dt.date(2020, 2, 29), 0, 0, 0, "无", "s", "d", "f", "t", "a", "１号"),
 ]
 
@@ -53,7 +54,7 @@ def test_csv_round_trip_keeps_text_exactly(spark, tickets, scratch):
     assert _rows(read_csv(spark, path, schema=TICKET_SCHEMA)) == _rows(tickets)
     as_text = read_csv(spark, path)
     assert all(t == "string" for _, t in as_text.dtypes)
-    assert {r.user_number for r in as_text.collect()} == {"0001", "", "000"}
+    assert {r.user_number for r in as_text.collect()} == {"0001", "", "000", "\n"}
 
 
 def test_csv_overwrite_single_file_with_header(spark, tickets, scratch):
