@@ -11,11 +11,29 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions import timestamps
 from ..functions.timestamps import resolve_as_of
 from ..functions.ordering import asc, desc
-from ..operators import address, approx, cleanse, history, ingest, measures, recurrence, relational, reports
+from ..operators import (
+    address,
+    approx,
+    cleanse,
+    history,
+    ingest,
+    measures,
+    outages,
+    prediction,
+    premises,
+    recurrence,
+    relational,
+    reported,
+    reports,
+    rolling,
+    sequences,
+    trends,
+)
 from ..schema import SITE_KEY
 from ..session import work_folder
 from .tables import read_table, written
@@ -346,3 +364,53 @@ def ticket_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_folder(spark, "ticket-history")
     history.ticket_history(_raw(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Warnings and outlooks.
+
+
+def _current(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Some columns of all current tickets, stored because the jobs read them several times."""
+    return written(upsert_source_data(spark, tables_dir).select(*columns), "current-tickets")
+
+
+def detect_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which unusually many customers of a city reported faults."""
+    return outages.detect_outages(_current(spark, tables_dir, "province", "city", "user_id", "fault_time", "fault"))
+
+
+def predict_repeat_faults(spark: SparkSession, tables_dir: str, cutoff: dt.date | str | None = None) -> DataFrame:
+    """How likely each site known on ``cutoff`` repeats within 90 days; by default 90 days before the last ticket."""
+    tickets = upsert_source_data(spark, tables_dir)
+    site_days = written(tickets.groupBy(*SITE_KEY, "fault_time").agg(F.count(F.lit(1)).alias("tickets")), "site-days")
+    if cutoff is None:
+        latest = site_days.agg(F.max("fault_time")).first()[0] or dt.date.today()
+        cutoff = latest - dt.timedelta(prediction.HORIZON_DAYS)
+    return prediction.predict_repeat_faults(site_days, dt.date.fromisoformat(str(cutoff)))
+
+
+def fault_sequences(spark: SparkSession, tables_dir: str, min_share: float = sequences.MIN_SHARE) -> DataFrame:
+    """Sequences of faults, each on a later day, that many premises went through."""
+    histories = sequences.premises_histories(upsert_source_data(spark, tables_dir))
+    return sequences.fault_sequences(written(histories, "premises-histories"), min_share)
+
+
+def trend_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a province's number of tickets changed for good."""
+    trend = written(monthly_trend(spark, tables_dir), "monthly-trend")
+    return trends.trend_breaks(trend, f"{reports.TREND_START:%Y-%m}")
+
+
+def rolling_distinct_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated customers with faults in the last 30 and 365 days, from one stored sketch per province and day."""
+    return rolling.rolling_accounts(written(rolling.daily_accounts(_source(spark, tables_dir)), "daily-accounts"))
+
+
+def statistics_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fault statistics as they stood at the start of every past month."""
+    return reported.statistics_as_reported(ticket_history(spark, tables_dir))
+
+
+def fuzzy_premises(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticket addresses matched to the official address register."""
+    return premises.match_premises(_source(spark, tables_dir), read_table(spark, tables_dir, "address_register"))
