@@ -23,6 +23,7 @@ STREAM_JOBS = {
     "fault_sites": ("start_fault_sites", "fault_sites"),
     "fault_statistics": ("start_fault_statistics", "fault_statistics"),
     "repeat_alerts": ("start_repeat_alerts", "repeat_alerts"),
+    "fault_bursts": ("start_fault_bursts", "fault_bursts"),
     "daily_counts": ("start_daily_counts", "closed_daily_counts"),
 }
 

@@ -189,6 +189,23 @@ def repeat_alerts(spark: SparkSession, out: Output) -> DataFrame:
     return changelog.versions(spark, out.path("alerts"), _ALERT_DDL).drop("batch_id")
 
 
+# Bursts.
+
+
+def start_fault_bursts(
+    landed: DataFrame, out: Output, processing_time: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
+    log = out.path("fault_bursts")
+    bursts = tickets.fault_bursts(landed)
+    sink = functools.partial(_write_to, log)
+    return _start(bursts, "append", sink, out, processing_time, [(log, tickets.BURST_DDL, None)], compact_every)
+
+
+def fault_bursts(spark: SparkSession, out: Output) -> DataFrame:
+    """The bursts that have ended so far."""
+    return changelog.versions(spark, out.path("fault_bursts"), tickets.BURST_DDL).drop("batch_id")
+
+
 # Daily counts with a lateness allowance.
 
 
