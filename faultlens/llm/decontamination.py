@@ -209,4 +209,5 @@ def remove_contaminated(
     key = F.concat_ws(":", digest, F.col(id_col).cast("string"))
     texts = documents.select(key.alias("_bad"), F.col(text_col).alias("_text"))
     overlap = benchmark_overlap(texts, benchmark, "_bad", "_text", item_col, item_text_col, window)
-    return documents.join(overlap.filter("contaminated").select("_bad"), key == F.col("_bad"), "left_anti")
+    bad = overlap.filter("contaminated").select("_bad")
+    return documents.join(bad, key == bad["_bad"], "left_anti")

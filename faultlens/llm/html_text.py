@@ -4,21 +4,29 @@ Tags open and close elements on a stack, with the end tags that HTML lets
 authors leave out. Every block element gathers its own lines; when it closes,
 they go to the block around it: paragraphs with a blank line between them, list
 items behind their bullet or number, table rows with aligned columns.
+
+Time and output stay in proportion to the page, whatever it holds: markup is read
+once, open elements are found by name, and what would repeat spaces without end
+(deep list indents, very wide tables) is written without them.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S
-)
+_COMMENT = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>", re.S)
+_TAG_START = re.compile(r"</?[a-zA-Z]")
+_NAME = r"<(/?)([a-zA-Z][^\s/>]*+)"
+# A quote delimits a value only right after the equals sign.
+_TAG = re.compile(_NAME + r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>""")
+_TAG_WITHOUT_QUOTES = re.compile(_NAME + r"([^>]*+)>")
 _BLANK = re.compile(r"[ \t\n\r\f]+")
 _HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.I)
@@ -48,12 +56,17 @@ IMPLIED_ENDS = {
     "body": ({"head"}, set()),
 }
 
+CELL_WIDTH = 80  # longer lines of a table cell are wrapped
+TABLE_WIDTH = 240  # columns of wider tables are not aligned
+INDENTED_LISTS = 16  # lists nested deeper are not indented further
+NESTED_TABLES = 8  # in tables nested deeper, cells follow one another like other blocks
+
 
 class _Block:
     """The lines of a block element, and the text of the line that is being filled."""
 
     def __init__(self) -> None:
-        self.lines: list[str] = []
+        self.lines: deque[str] = deque()
         self.rows: list[list[list[str]]] = []  # of a table: cells with their lines
         self.items = 0
         self._line: list[str] = []
@@ -73,27 +86,53 @@ class _Block:
         line = _BLANK.sub(" ", "".join(self._line)).strip(" ").replace("\0", " ")
         self._line = []
         if line or forced:
-            self.add([line], spaced=False)
+            self.add(deque([line]), spaced=False)
 
-    def add(self, lines: list[str], spaced: bool) -> None:
+    def add(self, lines: deque[str], spaced: bool) -> None:
         if lines:
             if (spaced or self.gap) and self.lines and self.lines[-1]:
                 self.lines.append("")
-            self.lines += lines
+            self.lines = _joined(self.lines, lines)
             self.gap = spaced
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Table rows as lines whose cells start at the same column."""
+def _joined(first: deque[str], second: deque[str]) -> deque[str]:
+    """Both in order. The shorter one moves, so that deep nesting does not copy all lines at every level."""
+    if len(first) < len(second):
+        second.extendleft(reversed(first))
+        return second
+    first.extend(second)
+    return first
+
+
+def _wrapped(lines: Iterable[str]) -> Iterator[str]:
+    """Lines broken at the first space from ``CELL_WIDTH`` on; words stay whole."""
+    for line in lines:
+        start = 0
+        while (space := line.find(" ", start + CELL_WIDTH)) >= 0:
+            yield line[start:space]
+            start = space + 1
+        yield line[start:]
+
+
+def _aligned(rows: list[list[list[str]]]) -> deque[str]:
+    """Table rows as lines whose cells start at the same column, unless the table is too wide."""
     widths = [0] * max(map(len, rows), default=0)
     for row in rows:
         for i, cell in enumerate(row):
             widths[i] = max([widths[i], *map(len, cell)])
-    lines = []
+    lines = deque()
+    aligned = sum(widths) + 2 * len(widths) <= TABLE_WIDTH
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(cells).rstrip())
+        height = max(map(len, row), default=0)
+        if aligned:
+            for k in range(height):
+                cells = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
+                lines.append("  ".join(cells).rstrip())
+        elif height == 1:
+            lines.append("  ".join(cell[0] for cell in row if cell))
+        else:
+            lines.extend(line for cell in row for line in cell)
     return lines
 
 
@@ -102,46 +141,63 @@ def visible_text(page: str | None) -> str:
     root = _Block()
     # tag, block that takes its text, hidden, white space preserved, part of a drawing or formula
     stack: list[tuple[str, _Block, bool, bool, bool]] = [("", root, False, False, False)]
+    open_at: dict[str, list[int]] = defaultdict(list)  # where in the stack each kind of element is open
 
     def close() -> None:
         tag, block, hidden, *_ = stack.pop()
+        open_at[tag].pop()
         parent = stack[-1][1]
         if block is parent or hidden:
             return
         block.end_line()
-        if tag in ("td", "th"):
-            row = parent.rows[-1] if parent.rows else None
-            parent.rows.append([block.lines]) if row is None else row.append(block.lines)
+        if tag in ("td", "th") and len(open_at["table"]) > NESTED_TABLES:
+            parent.add(_joined(block.lines, _aligned(block.rows)), spaced=False)
+        elif tag in ("td", "th"):
+            cell = list(_wrapped(_joined(block.lines, _aligned(block.rows))))
+            parent.rows[-1].append(cell) if parent.rows else parent.rows.append([cell])
         elif tag == "tr":
             parent.rows += block.rows
             parent.add(block.lines, spaced=False)
         elif tag in ("thead", "tbody", "tfoot"):
             parent.rows += block.rows
-            parent.lines += block.lines
+            parent.lines = _joined(parent.lines, block.lines)
         else:
-            lines = block.lines + _aligned(block.rows)
+            lines = _joined(block.lines, _aligned(block.rows))
             parent.end_line()
             if tag == "li":
                 parent.items += 1
                 mark = f"{parent.items}. " if stack[-1][0] == "ol" else "- "
-                lines = [(mark if i == 0 else " " * len(mark)) + line if line else line for i, line in enumerate(lines)]
-            nested = tag in ("ul", "ol") and any(frame[0] == "li" for frame in stack)
+                if lines and lines[0]:
+                    lines[0] = mark + lines[0]
+                if len(lines) > 1 and len(open_at["li"]) < INDENTED_LISTS:
+                    first, indent = lines.popleft(), " " * len(mark)
+                    lines = deque([first, *(indent + line if line else line for line in lines)])
+            nested = tag in ("ul", "ol") and bool(open_at["li"])
             # A margin at the end of a block reaches through it, but not out of a list item.
             parent.add(lines, spaced=(tag in SPACED or block.gap) and not nested and tag != "li")
 
     def close_open(tags: set[str], within: set[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] in tags:
-                while len(stack) > depth:
-                    close()
-                return
-            if stack[depth][0] in within:
-                return
+        innermost = max((open_at[tag][-1] for tag in tags if open_at.get(tag)), default=0)
+        if innermost > max((open_at[tag][-1] for tag in within if open_at.get(tag)), default=0):
+            while len(stack) > innermost:
+                close()
 
     position, page = 0, page or ""
-    while match := _TOKEN.match(page, position):
-        position = match.end()
-        end, tag, attributes, text = match.groups()
+    last_end, tags = page.rfind(">"), _TAG
+    while position < len(page):
+        end = tag = attributes = text = None
+        if match := _COMMENT.match(page, position):
+            position = match.end()
+        elif position < last_end and _TAG_START.match(page, position):
+            match = tags.match(page, position)
+            if match is None:  # an open quote hides every later end, so quotes no longer count on this page
+                tags = _TAG_WITHOUT_QUOTES
+                match = tags.match(page, position)
+            position, (end, tag, attributes) = match.end(), match.groups()
+        else:
+            stop = page.find("<", position + 1) if position < last_end else -1
+            stop = len(page) if stop < 0 else stop
+            position, text = stop, page[position:stop]
         if stack[-1][0] == "head" and (text.strip(" \t\n\r\f") if text is not None else tag and not end and tag.lower() not in HEAD):
             close()
         _, block, hidden, preserve, drawn = stack[-1]
@@ -189,11 +245,12 @@ def visible_text(page: str | None) -> str:
             if tag not in ("td", "th", "tr", "tbody", "thead", "tfoot"):
                 block.end_line()
             block = _Block()
+        open_at[tag].append(len(stack))
         stack.append((tag, block, hidden, preserve or tag == "pre", drawn))
     while len(stack) > 1:
         close()
     root.end_line()
-    return "\n".join(root.lines + _aligned(root.rows)).strip("\n")
+    return "\n".join(_joined(root.lines, _aligned(root.rows))).strip("\n")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

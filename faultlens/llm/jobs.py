@@ -100,7 +100,8 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed; combinations are mined from pages whose id has a label."""
-    pages, labels = read_table(spark, tables_dir, "pages"), read_table(spark, tables_dir, "labels")
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality", "toxic")
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
     labelled = pages.join(labels, pages.page_id == labels.doc_id).select("url", F.coalesce(bad, F.lit(False)).alias("bad"))
     return url_filter.judge_urls(pages, url_filter.mine_rules(labelled))

@@ -25,6 +25,7 @@ CAPACITY = 2048
 END_TOKEN = 1
 _ID_BYTES = 4
 _CACHED_WORDS = 400_000
+_CACHED_BYTES = 64  # longer words, such as sentences written without spaces, seldom recur
 _LAST_LATIN = "\u024f"
 
 
@@ -68,7 +69,7 @@ class _WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         value = self._ids(word.decode("utf-8", "replace"))
-        if len(self) < _CACHED_WORDS:
+        if len(word) <= _CACHED_BYTES and len(self) < _CACHED_WORDS:
             self[word] = value
         return value
 

@@ -249,13 +249,16 @@ def keep_one_per_group(
 ) -> DataFrame:
     """``documents`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Of several rows of the group with that id one stays. Rows without an id all
-    stay, as nothing tells which of them a group would keep.
+    A row without an id stays only if its group has no id at all. Of several rows
+    with the same id, or with none, the text's hash decides, and of copies any one stays.
     """
-    # Unrelated texts may share an id, so the text's hash tells apart which group a row is of.
-    key = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")))
-    keyed = documents.withColumn("_key", key)
-    groups = near_duplicates(keyed, "_key", text_col, shingle_words, radius)
-    chosen = groups.select(F.col("component_id").alias("_key")).distinct()
-    kept = keyed.join(chosen, "_key", "left_semi").dropDuplicates(["_key"]).select(*documents.columns)
-    return kept.unionByName(documents.filter(F.col(id_col).isNull()))
+    # Unrelated texts may share an id or have none, so the text's hash tells apart which group a row is of.
+    missing = F.col(id_col).isNull().alias("missing")
+    key = F.struct(missing, F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    keyed = documents.select(key.alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("document"))
+    groups = near_duplicates(keyed, "key", "text", shingle_words, radius)
+    chosen = groups.select(F.col("component_id").alias("key")).distinct()
+    # Joined on a text form of the key, since parts of the key may be null.
+    named = F.to_json("key").alias("name")
+    kept = keyed.select(named, "document").join(chosen.select(named), "name", "left_semi")
+    return kept.dropDuplicates(["name"]).select("document.*")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _CACHED_WORDS = 400_000
+_CACHED_BYTES = 64  # longer words, such as sentences written without spaces, seldom recur
 _DEAD = -1
 
 
@@ -86,7 +87,7 @@ class _WordCounts(dict):
 
     def __missing__(self, word: bytes) -> int:
         pieces = self._counter.count(b" " + word)
-        if len(self) < _CACHED_WORDS:
+        if len(word) <= _CACHED_BYTES and len(self) < _CACHED_WORDS:
             self[word] = pieces
         return pieces
 

@@ -107,8 +107,17 @@ class ToxicityChain:
         """
         if not self.links:
             return documents.withColumns({"toxicity": F.lit(0.0), "toxicity_by_category": F.lit(None).cast("map<string,double>")})
+        # One expression, so that a filter on the result is not evaluated link by link over and over.
+        scored = documents.withColumn("_chain", self.probabilities(F.col(text_col)))
+        categories = F.array(*[F.lit(link.category) for link in self.links])
+        return scored.withColumns(
+            {"toxicity": F.col("_chain")[len(self.links) - 1], "toxicity_by_category": F.map_from_arrays(categories, F.col("_chain"))}
+        ).drop("_chain")
+
+    def probabilities(self, text: Column) -> Column:
+        """The probability of every category, in order, as one expression."""
         vocabulary = sorted({term for link in self.links for term in link.term_weights})
-        known = F.array_intersect(terms(F.col(text_col)), F.array(*map(F.lit, vocabulary)).cast("array<string>"))
+        known = F.array_intersect(terms(text), F.array(*map(F.lit, vocabulary)).cast("array<string>"))
 
         def probabilities(known: Column, earlier: list[Column]) -> Column:
             if len(earlier) == len(self.links):
@@ -116,12 +125,7 @@ class ToxicityChain:
             following = self.links[len(earlier)].probability(known, earlier)
             return let(following, lambda p: probabilities(known, [*earlier, p]))
 
-        # One expression, so that a filter on the result is not evaluated link by link over and over.
-        scored = documents.withColumn("_chain", let(known, lambda known: probabilities(known, [])))
-        categories = F.array(*[F.lit(link.category) for link in self.links])
-        return scored.withColumns(
-            {"toxicity": F.col("_chain")[len(self.links) - 1], "toxicity_by_category": F.map_from_arrays(categories, F.col("_chain"))}
-        ).drop("_chain")
+        return let(known, lambda known: probabilities(known, []))
 
 
 def _fit_link(rows: DataFrame, category: str, label: str, vocabulary: list[str], earlier: list[str]) -> Link:
@@ -171,5 +175,15 @@ def fit_chain(sample: DataFrame, languages: int = LANGUAGES, folds: int = FOLDS,
 
 
 def classify(documents: DataFrame, chain: ToxicityChain, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """``documents`` with toxicity, toxicity_by_category and is_toxic (probability at least ``threshold``)."""
+    """``documents`` with toxicity, toxicity_by_category and is_toxic (probability at least ``threshold``).
+
+    Columns that already have one of these names are replaced.
+    """
     return chain.score(documents, text_col).withColumn("is_toxic", F.col("toxicity") >= threshold)
+
+
+def remove_toxic(documents: DataFrame, chain: ToxicityChain, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``documents`` that are not toxic, with all their columns as they were."""
+    if not chain.links:
+        return documents
+    return documents.filter(chain.probabilities(F.col(text_col))[len(chain.links) - 1] < threshold)

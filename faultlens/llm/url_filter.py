@@ -3,12 +3,13 @@
 Explicit rules name a host and a path prefix and decide first. For all other
 URLs, frequent-pattern growth over labelled URLs finds combinations of URL
 tokens that nearly always come with bad pages. The combinations are looked up
-through an inverted index: each is filed under its rarest token, so common
+through an inverted index: each is filed under its rarest tokens, so common
 tokens such as ``https`` or ``com`` lead to no comparisons.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
 MIN_ROWS = 10  # fewer bad pages may share tokens by chance
@@ -57,35 +60,68 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(tokens, lambda t: (t != "") & ~t.rlike("^[0-9]+$")))
 
 
+def _token_groups(rows: DataFrame, least: int) -> DataFrame:
+    """(item, tokens, uses, bad): tokens found in exactly the same rows, as one item.
+
+    Tokens seen with fewer than ``least`` bad rows can be in no rule and are left
+    out. Equal rows show in equal counts and combined row hashes of 128 bits.
+    """
+    hashes = [F.bit_xor(F.xxhash64("row", F.lit(i))).alias(f"rows{i}") for i in range(2)]
+    uses = rows.select("row", "bad", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("uses"), F.count_if("bad").alias("bad"), *hashes
+    )
+    groups = uses.filter(F.col("bad") >= least).groupBy("uses", "bad", "rows0", "rows1").agg(F.collect_set("token").alias("tokens"))
+    return groups.select(F.array_min("tokens").alias("item"), "tokens", "uses", "bad")
+
+
 def mine_rules(
     labelled: DataFrame, url_col: str = "url", bad_col: str = "bad",
     min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """(token, antecedent): token combinations that imply a bad page, filed under their rarest token.
+    """(token, antecedent): token combinations that imply a bad page, filed under their rarest tokens.
 
-    ``labelled`` has a URL and a boolean per row. A combination must occur with
-    bad pages in at least ``min_support`` of all rows and in ``MIN_ROWS`` rows.
+    ``labelled`` has a URL and a boolean per row; null counts as not bad. A
+    combination must occur with bad pages in at least ``min_support`` of all rows
+    and in ``MIN_ROWS`` rows. An antecedent is a list of token groups: a URL needs
+    one token of each, as tokens of a group were always seen together.
+
+    Two things keep templates with many tokens from multiplying the combinations,
+    without losing any: grouped tokens are mined as one item, and a group that is a
+    rule by itself needs no longer combinations.
     """
-    support = min(1.0, max(min_support, MIN_ROWS / max(1, labelled.count())))
-    label = F.when(F.col(bad_col), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))
-    baskets = labelled.select(F.concat(url_tokens(F.col(url_col)), label).alias("items"))
+    rows = labelled.select(
+        url_tokens(F.col(url_col)).alias("tokens"), F.coalesce(F.col(bad_col), F.lit(False)).alias("bad")
+    )
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "labelled-urls")
+    least = max(MIN_ROWS, math.ceil(min_support * rows.count() - 1e-9))
+    groups = stored(_token_groups(rows, least), "url-token-groups")
+    telling = F.col("bad") / F.col("uses") >= min_confidence
+    alone = groups.filter(telling).select(F.explode("tokens").alias("token"), F.array("tokens").alias("antecedent"))
+
+    items = groups.filter(~telling).select("item", F.explode("tokens").alias("token"))
+    found = rows.select("row", "bad", F.explode("tokens").alias("token")).join(items, "token")
+    label = F.when(F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))
+    baskets = found.groupBy("row", "bad").agg(F.collect_set("item").alias("items")).select(F.concat("items", label).alias("items"))
+    baskets = stored(baskets, "url-baskets")
+    # Half a row less than needed, so that rounding can't raise the bound.
+    support = min(1.0, (least - 0.5) / max(1, baskets.count()))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(_BAD))).select("antecedent")
-    counts = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return (
-        rules.select("antecedent", F.explode("antecedent").alias("token"))
-        .join(counts, "token")
+    combined = (
+        rules.select("antecedent", F.explode("antecedent").alias("item"))
+        .join(groups, "item")
         .groupBy("antecedent")
-        .agg(F.min(F.struct("freq", "token"))["token"].alias("token"))
-        .select("token", "antecedent")
+        .agg(F.collect_list("tokens").alias("groups"), F.min(F.struct("uses", "tokens"))["tokens"].alias("rarest"))
+        .select(F.explode("rarest").alias("token"), F.col("groups").alias("antecedent"))
     )
+    return alone.unionByName(combined)
 
 
 def matching_urls(urls: DataFrame, mined: DataFrame) -> DataFrame:
-    """The distinct URLs that hold every token of some mined combination."""
+    """The distinct URLs that hold a token of every group of some mined combination."""
     tokens = urls.filter(F.col("url").isNotNull()).distinct().withColumn("tokens", url_tokens(F.col("url")))
     found = tokens.select("url", "tokens", F.explode("tokens").alias("token")).join(mined, "token")
-    return found.filter(F.size(F.array_except("antecedent", "tokens")) == 0).select("url").distinct()
+    return found.filter(F.forall("antecedent", lambda group: F.arrays_overlap(group, "tokens"))).select("url").distinct()
 
 
 def judge_urls(

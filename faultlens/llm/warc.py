@@ -104,12 +104,12 @@ def _length(fields: dict[bytes, bytes]) -> int | None:
     return int(value) if value.isdigit() and len(value) < 16 else None
 
 
-def _segments(spark: SparkSession, path: str, with_text: bool) -> DataFrame:
+def _segments(spark: SparkSession, path: str) -> DataFrame:
     """The pieces between record starts, true or not, with their place in their split.
 
     file, split (its first byte), at (bytes before the piece within the split),
     size (with the separator), step (bytes to the next record, null if the piece
-    is no record) and, if asked for, the piece itself.
+    is no record) and the piece itself.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,13 +126,12 @@ def _segments(spark: SparkSession, path: str, with_text: bool) -> DataFrame:
                 rows.append((at, size, None if length is None else header + length + len(RECORD_END + _CUT) - 1))
                 at += size
             numbers = [pa.array(column, pa.int64()) for column in zip(*rows)] if rows else [pa.array([], pa.int64())] * 3
-            columns = [batch.column(0), batch.column(1), *numbers, *([batch.column(2)] if with_text else [])]
-            yield pa.RecordBatch.from_arrays(columns, names=["file", "split", "at", "size", "step", "text"][: len(columns)])
+            columns = [batch.column(0), batch.column(1), *numbers, batch.column(2)]
+            yield pa.RecordBatch.from_arrays(columns, names=["file", "split", "at", "size", "step", "text"])
 
     lines = spark.read.option("lineSep", _CUT).text(path)
     source = lines.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    schema = "file string, split bigint, at bigint, size bigint, step bigint"
-    return source.mapInArrow(compute, f"{schema}, text binary" if with_text else schema)
+    return source.mapInArrow(compute, "file string, split bigint, at bigint, size bigint, step bigint, text binary")
 
 
 def _reached_runs(runs: DataFrame) -> DataFrame:
@@ -226,10 +225,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     payload. Fields that a record lacks are null. Text after the last valid
     record of a file is left out.
     """
-    exceptions = stored(_exceptions(stored(_segments(spark, path, with_text=False), "warc-segments")), "warc-exceptions")
-    pieces = _segments(spark, path, with_text=True).join(
-        exceptions.withColumn("exception", F.lit(True)), ["file", "split", "at"], "left"
-    )
+    # How Spark splits the files can change from one scan to the next, so the pieces are stored with their text.
+    segments = stored(_segments(spark, path), "warc-segments")
+    exceptions = stored(_exceptions(segments.drop("text")), "warc-exceptions")
+    pieces = segments.join(exceptions.withColumn("exception", F.lit(True)), ["file", "split", "at"], "left")
     rejoined = (
         pieces.filter("owner is not null")
         .groupBy("file", "owner")

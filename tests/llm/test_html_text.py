@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 import html
 
 import pytest
@@ -29,6 +30,9 @@ CASES = [
     ("a <svg><title>t</title><desc/><defs><text>no</text></defs><path d='M0'/><text>b</text><text>c</text></svg>d", "a b c d"),
     ("<svg><style/><text><tspan x='0'>two</tspan><tspan x='0'>lines</tspan></text></svg><p>after", "two lines\n\nafter"),
     ("<svg><foreignObject><div>in</div></foreignObject></svg>", "in"), ("<svg/><text>a</text>b", "ab"),
+    ("<a href=foo'bar>two</a> <p>it's three</p>", "two\n\nit's three"), ("<p title=5\">one", "one"), ("<p title = '>'>one", "one"),
+    ("<a x=\">\" b <i>two</i>", "two"), ("x <b y=a?b=\"c>bold</b> \"z\"", "x bold \"z\""), ("end <b", "end <b"),
+    ("<b>out<table><tr><td>in</b>side</td></tr></table>", "out\n\ninside"),
     ("so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x = 1</annotation></math>", "so x=1"),
 ]
 
@@ -38,6 +42,38 @@ def test_rendering(page, text):
     assert visible_text(page) == text
 
 
+HOSTILE = {
+    "tags that never end": "<a " * 350_000,
+    "tags that end once": "<a " * 350_000 + ">x",
+    "ends inside quotes": '<a x=">" ' * 110_000,
+    "unmatched end tags": "<i>" * 50_000 + "x" + "</b>" * 200_000,
+    "end tags held by a cell": "<b><table><tr><td>" + "<i>" * 100_000 + "</b>" * 150_000,
+    "nested blocks": "<div>x" * 150_000,
+    "nested lists": "<ul><li>x" * 100_000,
+    "nested tables": "<table><tr><td>x" * 50_000,
+    "one wide cell": "<table><tr><td>" + "word " * 40_000 + "".join(f"<tr><td>{i}<td>b" for i in range(40_000)),
+    "one long word": "<table><tr><td>" + "w" * 200_000 + "".join(f"<tr><td>{i}<td>b" for i in range(40_000)),
+    "a tall cell behind wide ones": "<table><tr>" + f"<td>{'x' * 79}" * 1000 + "<tr>" + "<td>" * 1000 + "a<br>" * 150_000,
+    "unclosed comments": "<!--" * 250_000, "open angles": "<" * 1_000_000, "ampersands": "&" * 1_000_000,
+}
+
+
+@pytest.mark.parametrize("name", HOSTILE)
+def test_any_page_takes_seconds_and_grows_little(name):
+    began = time.process_time()
+    text = visible_text(HOSTILE[name])
+    assert time.process_time() - began < 20
+    assert len(text) < 30 * len(HOSTILE[name])
+
+
+def test_wide_cells_keep_every_word():
+    words = [f"w{i}" for i in range(500)]
+    page = f"<table><tr><td>a<td>{' '.join(words)}<tr><td>b<td>c</table>"
+    lines = visible_text(page).split("\n")
+    assert " ".join(lines).split() == ["a", *words, "b", "c"]
+    assert max(map(len, lines)) < 100 and lines[1].startswith("   w") and lines[-1] == "b  c"
+
+
 def test_sample_pages_lose_no_word(spark, tiny):
     pages = spark.read.parquet(os.path.join(tiny, "pages.parquet"))
     source = {r.page_id: r.html for r in pages.collect()}

@@ -60,7 +60,7 @@ def test_groups_match_brute_force(spark):
     kept = [r.doc_id for r in simhash.keep_one_per_group(table).collect()]
     groups = {c for _, _, c in slow_components(rows) if c is not None}
     assert sorted(i for i in kept if i is not None) == sorted(groups)
-    assert kept.count(None) == 2
+    assert kept.count(None) == 1  # the other one is a copy of a text with an id
 
 
 def test_empty_table(spark):
@@ -106,4 +106,4 @@ def test_unrelated_texts_with_one_id_both_keep_a_document(spark):
     one, other = "the quick brown fox jumps over the lazy dog", "pack my box with five dozen liquor jugs today"
     rows = [(1, one), (1, other), (1, one), (1, one.upper()), (2, one), (3, other), (None, other)]
     kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((str(r.doc_id), r.text.lower()) for r in kept) == sorted([("1", one), ("1", other), ("None", other)])
+    assert sorted((str(r.doc_id), r.text.lower()) for r in kept) == sorted([("1", one), ("1", other)])

@@ -41,3 +41,11 @@ def test_sample_documents(spark, tiny):
     got = token_counts.count_tokens(table, vocabulary).collect()
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
     assert token_counts.count_tokens(table.limit(0), vocabulary).collect() == []
+
+
+def test_long_words_are_counted_but_not_kept():
+    from faultlens.llm.token_counts import PieceCounter, _WordCounts
+
+    counts = _WordCounts(PieceCounter([b" ", b"a", b"aa"]))
+    assert [counts[b"a" * n] for n in (2, 64, 65, 5001)] == [2, 33, 34, 2502]
+    assert set(counts) == {b"aa", b"a" * 64}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+import re
 from urllib.parse import urlsplit
 
 from faultlens.llm import url_filter
@@ -13,7 +16,7 @@ def judge(spark, rows, mined):
 
 
 def test_rules(spark):
-    none = spark.createDataFrame([], "token string, antecedent array<string>")
+    none = spark.createDataFrame([], "token string, antecedent array<array<string>>")
     cases = [
         (1, "http://A.ORG/x?y", "a.org", "/x", "org/", "allow"),
         (2, "http://www.example.org/es/1", "www.example.org", "/es/1", "example.org/es/", "block"),
@@ -37,9 +40,43 @@ def test_mined_combinations(spark):
     urls = [f"http://{hosts[i % 4]}/{'win' if i % 3 else 'read'}/{i}" for i in range(600)]
     bad = ["casino" in u and "win" in u for u in urls]
     mined = url_filter.mine_rules(spark.createDataFrame(list(zip(urls, bad)), "url string, bad boolean"))
-    rules = [set(r.antecedent) for r in mined.collect()]
-    assert {"casino", "win"} in rules and all({"casino", "win"} <= r for r in rules)
+    assert ["casino"] in [g for r in mined.collect() for g in r.antecedent]
     verdicts = {i: v for i, _, _, _, v in judge(spark, list(enumerate(urls)), mined)}
     assert [verdicts[i] == "block" for i in range(600)] == bad
     assert urlsplit(urls[0]).netloc == hosts[0]
     assert url_filter.mine_rules(spark.createDataFrame([], "url string, bad boolean")).count() == 0
+
+
+def blocked_by_search(urls, bad, others):
+    """The URLs among ``others`` that hold any combination of tokens that nearly always comes with bad pages."""
+    split = lambda url: {t for t in re.split("[^a-z0-9]+", url) if t and not t.isdigit()}
+    rows = [(split(u), b) for u, b in zip(urls, bad)]
+    tokens, rules = sorted(set().union(*(t for t, _ in rows))), []
+    for size in range(1, 6):
+        for combination in map(set, itertools.combinations(tokens, size)):
+            verdicts = [b for t, b in rows if combination <= t]
+            if sum(verdicts) >= 10 and sum(verdicts) >= 0.9 * len(verdicts):
+                rules.append(combination)
+    return [any(r <= split(u) for r in rules) for u in others]
+
+
+def test_mined_verdicts_equal_a_full_search(spark):
+    rng = random.Random(3)
+    # Made-up addresses: a and b always come together, as do c and d.
+    parts = ["a-b", "c-d", "e", "f", "g", "h"]
+    urls = ["http://" + "/".join(p for p in parts if rng.random() < 0.5) for _ in range(400)]
+    bad = [("a-b" in u and "e" in u) or ("g" in u and "h" in u and "f" not in u) or rng.random() < 0.02 for u in urls]
+    others = ["http://" + "/".join(c) for n in range(1, 6) for c in itertools.combinations("abcdefgh", n)]
+    mined = url_filter.mine_rules(spark.createDataFrame(list(zip(urls, bad)), "url string, bad boolean"))
+    verdicts = {i: v for i, _, _, _, v in judge(spark, list(enumerate(others)), mined)}
+    expected = blocked_by_search(urls, bad, others)
+    assert 0 < sum(expected) < len(expected)
+    assert [verdicts[i] == "block" for i in range(len(others))] == expected
+
+
+def test_templates_with_many_tokens(spark):
+    template = "/".join(f"part{chr(97 + i)}" for i in range(26))
+    rows = [(f"http://x/{template}/{'bad' if i % 2 else 'good'}/{i}", bool(i % 2)) for i in range(200)]
+    rows += [(f"http://y/{'/'.join(f'own{chr(97 + k)}' for k in range(26) if k != i % 26)}", True) for i in range(100)]
+    mined = url_filter.mine_rules(spark.createDataFrame(rows, "url string, bad boolean")).collect()
+    assert {r.token for r in mined} == {"bad", "y", *(f"own{chr(97 + k)}" for k in range(26))}

@@ -53,6 +53,19 @@ def test_round_trip_with_fake_records_in_payloads(spark, scratch, split_bytes):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_split_layout_may_change_while_reading(spark, scratch):
+    rows = [(i, f"http://x/{i}", FAKE.format(3) + "x" * (i % 700)) for i in range(300)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), f"{scratch}/archives")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        archives = warc.read_archives(spark, f"{scratch}/archives")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        found = sorted((r.record_id, bytes(r.payload).decode()) for r in archives.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == sorted((f"<urn:page:{i}>", text) for i, _, text in rows)
+
+
 def test_empty_table_and_truncated_archive(spark, scratch):
     pages = spark.createDataFrame([(1, "http://x", "one"), (2, "http://x", "two"), (2, "http://x", "two")], "page_id long, url string, html string")
     warc.write_archives(pages.limit(0), f"{scratch}/none")
