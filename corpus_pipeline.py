@@ -9,7 +9,6 @@ failed run can be examined stage by stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faultlens.llm import decontamination, jobs, packing, quality, simhash, toxicity
 from faultlens.llm.storage import stored
@@ -23,8 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the toxicity chain, fitted on the labelled documents, finds toxic."""
-    judged = toxicity.classify(docs, jobs.toxicity_chain(spark, tables_dir))
-    return judged.filter(~F.col("is_toxic")).select(*docs.columns)
+    return toxicity.remove_toxic(docs, jobs.toxicity_chain(spark, tables_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
