@@ -226,7 +226,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     record of a file is left out.
     """
     # How Spark splits the files can change from one scan to the next, so the pieces are stored with their text.
-    segments = stored(_segments(spark, path), "warc-segments")
+    segments = stored(_segments(spark, path), "warc-segments", compression="zstd")
     exceptions = stored(_exceptions(segments.drop("text")), "warc-exceptions")
     pieces = segments.join(exceptions.withColumn("exception", F.lit(True)), ["file", "split", "at"], "left")
     rejoined = (
