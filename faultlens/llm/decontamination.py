@@ -2,15 +2,14 @@
 
 A passage counts as shared if ``window`` consecutive words of a benchmark item
 (all its words, if it has fewer) occur in a document. Winnowing hashes every
-k-word gram and keeps, of each run of w neighbouring grams, those with the
-least hash. With k + w - 1 = window, a shared passage has the same grams on
-both sides and therefore shares a kept fingerprint: none is missed, while most
-grams are never sent anywhere.
-
-Only document fingerprints that pass a Bloom filter of the benchmark's leave
-the task that read the text. The filter has a fixed size however large the
-benchmark is. Fingerprints that pass are joined with the benchmark's and each
-hit is extended word by word, which also removes hash collisions.
+k-word gram and keeps the least hash of each window as its fingerprint. Equal
+windows have equal fingerprints, so no shared passage is missed.
+
+Only document windows whose fingerprint passes a Bloom filter of the
+benchmark's leave the task that read the text. The filter has a fixed size
+however large the benchmark is. Fingerprints that pass are joined with the
+benchmark's, and a hit must extend to the whole window: both sides' words are
+compared by a 128-bit digest. Neighbouring windows add up to longer passages.
 """
 
 from __future__ import annotations
@@ -19,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
@@ -32,9 +32,8 @@ _FILTER_BITS = 2**26  # 8 MB
 # Lower-cases A-Z and turns every ASCII character other than a letter or digit into a space.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
-_GRAM_FIELDS = "length int, hash bigint, position int, before int, words string"
-_GRAM_TYPE = pa.struct(
-    [("length", pa.int32()), ("hash", pa.int64()), ("position", pa.int32()), ("before", pa.int32()), ("words", pa.string())]
+_WINDOW_TYPE = pa.struct(
+    [("fingerprint", pa.int64()), ("window", pa.binary()), ("start", pa.int32()), ("stop", pa.int32())]
 )
 
 
@@ -43,121 +42,99 @@ def split_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORD_BYTES).split()
 
 
-def winnow(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the grams that are least in some run of grams spanning ``window`` words."""
+def winnow(words: list[bytes], window: int) -> np.ndarray:
+    """The fingerprint of every window of ``window`` words: the least hash of the grams in it."""
     size = (window + 1) // 2
-    run = window - size + 1
     hashes = gram_hashes(words, size, seed=window)
+    run = window - size + 1
     if len(hashes) < run:
-        return np.empty(0, np.int64), hashes[:0]
-    least = np.lib.stride_tricks.sliding_window_view(hashes, run).min(axis=1)
-    # A gram is kept if it equals the least hash of a run that holds it; equal hashes are all kept.
-    around = np.concatenate([np.zeros(run - 1, np.uint64), least, np.zeros(run - 1, np.uint64)])
-    positions = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(around, run).max(axis=1) == hashes)
-    return positions, hashes[positions]
+        return hashes[:0]
+    return np.lib.stride_tricks.sliding_window_view(hashes, run).min(axis=1)
 
 
-def _gram(words: list[bytes], window: int, position: int, value: int) -> dict:
-    """A kept gram with the words around it that any window holding it can reach."""
-    size = (window + 1) // 2
-    start = max(0, position - (window - size))
-    around = words[start : position + window]
-    return {
-        "length": window, "hash": value, "position": position, "before": position - start,
-        "words": b" ".join(around).decode("utf-8", "replace"),
-    }
+def _windows(words: list[bytes], window: int, starts: np.ndarray, fingerprints: np.ndarray) -> pa.StructArray:
+    """The windows at ``starts``, each with its fingerprint and a 128-bit digest of its words."""
+    digests = [xxhash.xxh3_128_digest(b" ".join(words[s : s + window])) for s in starts.tolist()]
+    columns = [
+        pa.array(fingerprints.view(np.int64)), pa.array(digests, pa.binary()),
+        pa.array(starts, pa.int32()), pa.array(starts + window, pa.int32()),
+    ]
+    return pa.StructArray.from_arrays(columns, fields=list(_WINDOW_TYPE))
 
 
-def _benchmark_grams(items: DataFrame, item_col: str, text_col: str, window: int) -> DataFrame:
-    """One row per kept gram of an item: item_id (as a string) and the gram with its context."""
+def _benchmark_windows(items: DataFrame, item_col: str, text_col: str, window: int) -> DataFrame:
+    """One row per distinct window: its number of words, fingerprint, digest and the ids of the items that hold it."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, grams = [], []
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = split_words(text)
                 length = min(window, len(words))
                 if length:
-                    positions, hashes = winnow(words, length)
-                    grams += [_gram(words, length, *x) for x in zip(positions.tolist(), hashes.view(np.int64).tolist())]
-                    ids += [item] * len(positions)
-            columns = [pa.array(ids, pa.string()), *pa.array(grams, _GRAM_TYPE).flatten()]
-            yield pa.RecordBatch.from_arrays(columns, names=["item_id", *_GRAM_TYPE.names])
+                    fingerprints = winnow(words, length)
+                    found = _windows(words, length, np.arange(len(fingerprints)), fingerprints)
+                    columns = [pa.array([x] * len(found), t) for x, t in ((item, pa.string()), (length, pa.int32()))]
+                    names = ["item_id", "length", "fingerprint", "window"]
+                    yield pa.RecordBatch.from_arrays([*columns, *found.flatten()[:2]], names=names)
 
     rows = items.select(F.col(item_col).cast("string"), F.col(text_col).cast("binary"))
-    return rows.mapInArrow(compute, f"item_id string, {_GRAM_FIELDS}")
+    found = rows.mapInArrow(compute, "item_id string, length int, fingerprint bigint, window binary")
+    return found.groupBy("length", "fingerprint", "window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
-def _bloom_filter(grams: DataFrame) -> np.ndarray:
-    """A bit for every benchmark hash; at most ``_FILTER_BITS`` / 64 words reach the driver."""
-    bit = F.pmod("hash", F.lit(_FILTER_BITS))
-    words = (
-        grams.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(hash, 64) as int))").alias("mask"))
-        .groupBy("word")
-        .agg(F.bit_or("mask").alias("mask"))
-        .toPandas()
-    )
+def _bloom_filter(windows: DataFrame) -> np.ndarray:
+    """A bit for every benchmark fingerprint; at most ``_FILTER_BITS`` / 64 words reach the driver."""
+    bit = F.pmod("fingerprint", F.lit(_FILTER_BITS))
+    mask = F.expr("shiftleft(1L, cast(pmod(fingerprint, 64) as int))")
+    words = windows.select(F.shiftright(bit, 6).alias("word"), mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("mask")).toPandas()
     bits = np.zeros(_FILTER_BITS // 64, np.int64)
     bits[words["word"].to_numpy(np.int64)] = words["mask"].to_numpy(np.int64)
     return bits.view(np.uint64)
 
 
-def _document_grams(documents: DataFrame, id_col: str, text_col: str, lengths: list[int], bits: np.ndarray) -> DataFrame:
-    """Per document row: a row number, its id, its word count and the grams that pass the filter."""
+def _document_windows(documents: DataFrame, id_col: str, text_col: str, lengths: list[int], bits: np.ndarray) -> DataFrame:
+    """Per document row: a row number, its id, its word count and the windows whose fingerprint passes the filter."""
     filter_bits = documents.sparkSession.sparkContext.broadcast(bits)
 
-    def candidates(text: bytes | None) -> tuple[int, list[dict]]:
-        words, grams = split_words(text), []
+    def candidates(words: list[bytes]) -> Iterator[pa.StructArray]:
         for length in lengths:
-            positions, hashes = winnow(words, length)
-            slot = hashes & np.uint64(_FILTER_BITS - 1)
+            fingerprints = winnow(words, length)
+            slot = fingerprints & np.uint64(_FILTER_BITS - 1)
             passed = filter_bits.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
-            found = zip(positions[passed].tolist(), hashes[passed].view(np.int64).tolist())
-            grams += [_gram(words, length, *x) for x in found]
-        return len(words), grams
+            if passed.any():
+                yield _windows(words, length, np.flatnonzero(passed), fingerprints[passed])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            counts, grams = zip(*map(candidates, batch.column(1).to_pylist())) if batch.num_rows else ((), ())
+            counts, offsets, found = [], [0], [pa.array([], _WINDOW_TYPE)]
+            for text in batch.column(1):
+                words = split_words(text.as_py())
+                of_text = list(candidates(words))
+                counts.append(len(words))
+                offsets.append(offsets[-1] + sum(map(len, of_text)))
+                found += of_text
             columns = [
-                pa.array(range(row, row + batch.num_rows), pa.int64()), batch.column(0),
-                pa.array(counts, pa.int64()), pa.array(grams, pa.list_(_GRAM_TYPE)),
+                pa.array(range(row, row + batch.num_rows), pa.int64()), batch.column(0), pa.array(counts, pa.int64()),
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays(found)),
             ]
             row += batch.num_rows
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "id", "n_words", "grams"])
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "id", "n_words", "windows"])
 
     id_type = documents.schema[id_col].dataType.simpleString()
-    fields = _GRAM_FIELDS.replace(" ", ":").replace(",:", ",")
+    window_type = "struct<fingerprint:bigint,window:binary,start:int,stop:int>"
     rows = documents.select(id_col, F.col(text_col).cast("binary"))
-    return rows.mapInArrow(compute, f"row bigint, id {id_type}, n_words bigint, grams array<struct<{fields}>>")
+    return rows.mapInArrow(compute, f"row bigint, id {id_type}, n_words bigint, windows array<{window_type}>")
 
 
-def _extend(words: str, before: int, item_words: str, item_before: int, length: int) -> tuple[int, int]:
-    """How many equal words lie before and from the aligned gram on; (0, 0) if too few for a window."""
-    here, there = words.split(" "), item_words.split(" ")
-    back = 0
-    while back < min(before, item_before) and here[before - back - 1] == there[item_before - back - 1]:
-        back += 1
-    ahead = 0
-    while ahead < min(len(here) - before, len(there) - item_before) and here[before + ahead] == there[item_before + ahead]:
-        ahead += 1
-    return (back, ahead) if back + ahead >= length else (0, 0)
+def _covered(spans: Column) -> Column:
+    """How many words lie in any of the spans, which are in order of their starts."""
 
+    def add(seen: Column, span: Column) -> Column:
+        new = span["stop"] - F.greatest(span["start"], seen["end"])
+        return F.struct((seen["n"] + F.greatest(new, F.lit(0))).alias("n"), F.greatest(seen["end"], span["stop"]).alias("end"))
 
-def _spans(pairs: DataFrame) -> DataFrame:
-    """(row, item_id, start, stop) of the words that each joined pair of grams shares."""
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, item, position, *context = (c.to_pylist() for c in batch.columns)
-            reach = np.array([_extend(*x) for x in zip(*context)], np.int64).reshape(-1, 2)
-            start, stop = np.array(position, np.int64) - reach[:, 0], np.array(position, np.int64) + reach[:, 1]
-            columns = [pa.array(row, pa.int64()), pa.array(item, pa.string()), pa.array(start), pa.array(stop)]
-            yield pa.RecordBatch.from_arrays(columns, names=["row", "item_id", "start", "stop"]).filter(pa.array(stop > start))
-
-    ordered = pairs.select("row", "item_id", "position", "words", "before", "item_words", "item_before", "length")
-    return ordered.mapInArrow(compute, "row bigint, item_id string, start bigint, stop bigint")
+    return F.aggregate(spans, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), add, lambda seen: seen["n"].cast("long"))
 
 
 def benchmark_overlap(
@@ -172,22 +149,25 @@ def benchmark_overlap(
     occur nowhere; an item without an id marks words but is not listed.
     Repeated rows stay repeated and other columns are ignored.
     """
-    items = stored(_benchmark_grams(benchmark, item_col, item_text_col, window), "benchmark-grams")
-    lengths = sorted(r.length for r in items.select("length").distinct().collect())  # at most ``window`` values
-    rows = stored(_document_grams(documents, id_col, text_col, lengths, _bloom_filter(items)), "document-grams")
-    found = rows.select("row", F.inline("grams"))
-    known = items.select(
-        "item_id", "length", "hash", F.col("before").alias("item_before"), F.col("words").alias("item_words")
+    # Windows of the same items share a key, so that a document meets a common passage once, not once per item.
+    known = _benchmark_windows(benchmark, item_col, item_text_col, window)
+    known = stored(known.withColumn("items", F.md5(F.to_json("item_ids"))), "benchmark-windows")
+    lengths = sorted(r.length for r in known.select("length").distinct().collect())  # at most ``window`` values
+    rows = stored(_document_windows(documents, id_col, text_col, lengths, _bloom_filter(known)), "document-windows")
+    shared = rows.select("row", F.inline("windows")).join(known.select("fingerprint", "window", "items"), ["fingerprint", "window"])
+    hits = shared.groupBy("row").agg(
+        _covered(F.sort_array(F.collect_list(F.struct("start", "stop")))).alias("n_hit"),
+        F.sort_array(F.collect_set("items")).alias("found"),
     )
-    spans = _spans(found.join(known, ["length", "hash"])).distinct()
-    positions = F.transform("spans", lambda s: F.sequence(s["start"], s["stop"] - 1))
-    hits = (
-        spans.groupBy("row")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .select("row", F.size(F.array_distinct(F.flatten(positions))).cast("long").alias("n_hit"), "item_ids")
+    hits = stored(hits, "benchmark-hits")
+    # Item lists are put together once for all documents that hold passages of the same items.
+    lists = known.groupBy("items").agg(F.any_value("item_ids").alias("item_ids"))
+    listed = hits.select("found").distinct().select("found", F.explode("found").alias("items")).join(lists, "items")
+    listed = listed.select("found", F.explode("item_ids").alias("item_id")).groupBy("found").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return rows.select("row", F.col("id").alias(id_col), "n_words").join(hits, "row", "left").select(
+    return rows.select("row", F.col("id").alias(id_col), "n_words").join(hits, "row", "left").join(listed, "found", "left").select(
         id_col,
         "n_words",
         n_hit.alias("n_hit"),

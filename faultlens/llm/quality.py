@@ -18,10 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .expressions import let
+from .storage import stored
 
 SPACE = r"\x20\x09-\x0D"
 MIN_WORDS = 50
 SAMPLE_ROWS = 1_000
+TIMED_CHARACTERS = 5_000_000
+TIMED_RUNS = 2
+MAX_REPEATS = 1_000
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -126,33 +130,49 @@ def _on_demand(text: Column) -> dict[str, Column]:
     }
 
 
+def _rule_seconds(sample: DataFrame, rejections: Sequence[Column], repeats: int) -> list[float]:
+    """The time that each test takes over ``repeats`` passes of the sample, without the time to read the sample.
+
+    The least of a few runs counts, as anything else on the machine only adds time.
+    """
+    rows = sample.select("*", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def least(test: Column) -> float:
+        seconds = []
+        for _ in range(TIMED_RUNS):
+            began = time.perf_counter()
+            rows.agg(F.count_if(test)).collect()
+            seconds.append(time.perf_counter() - began)
+        return min(seconds)
+
+    reading = least(F.length(sample.columns[0]) < 0)
+    return [max(least(test) - reading, 0.001) for test in rejections]
+
+
 def order_rules(
     documents: DataFrame, rules: Sequence[Rule], text_col: str = "text", sample_rows: int = SAMPLE_ROWS
 ) -> list[Rule]:
     """``rules`` by rejections per second on at most ``sample_rows`` rows, the best first.
 
-    Rejections are counted among the rows that the rules placed before leave over.
+    Rejections are counted among the rows that the rules placed before leave
+    over. Rules are timed over ``TIMED_CHARACTERS`` of text or more, a small
+    sample being read repeatedly, so that their own work outweighs a job's start.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     measured = _on_demand(text)
-
-    def verdicts(columns: list[Column]) -> list:
-        return documents.select(*columns).limit(sample_rows).collect()
-
-    rejected = verdicts([rule.rejects(text, measured).alias(f"r{i}") for i, rule in enumerate(rules)])
-    seconds = []
-    for rule in rules:
-        began = time.perf_counter()
-        verdicts([rule.rejects(text, measured).alias("r")])
-        seconds.append(time.perf_counter() - began)
+    rejections = [rule.rejects(text, measured) for rule in rules]
+    sample = stored(documents.select(text_col).limit(sample_rows), "rule-sample").coalesce(1)
+    rejected = sample.select(F.length(text).alias("size"), *[r.alias(f"r{i}") for i, r in enumerate(rejections)]).collect()
+    repeats = min(MAX_REPEATS, 1 + TIMED_CHARACTERS // max(1, sum(row.size for row in rejected)))
+    seconds = _rule_seconds(sample, rejections, repeats) if rejected else [1.0] * len(rules)
     order, left = [], list(range(len(rules)))
     while left:
-        best = max(left, key=lambda i: sum(bool(row[i]) for row in rejected) / seconds[i])
-        if not any(row[best] for row in rejected):
+        best = max(left, key=lambda i: sum(row[i + 1] for row in rejected) / seconds[i])
+        if not any(row[best + 1] for row in rejected):
             best = min(left, key=seconds.__getitem__)
         order.append(rules[best])
         left.remove(best)
-        rejected = [row for row in rejected if not row[best]]
+        rejected = [row for row in rejected if not row[best + 1]]
     return order
 
 

@@ -87,3 +87,10 @@ def test_clean_documents_stay_beside_contaminated_ones_with_their_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = decontamination.remove_contaminated(docs, spark.createDataFrame([(1, quote)], "item_id long, text string"))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([r for r in rows if r[1] != quote], key=str)
+
+
+def test_passage_in_many_documents_and_items(spark):
+    shared = " ".join(f"w{i}" for i in range(15))
+    items = [(i, f"a{i} {shared} b{i % 3}") for i in range(200)]
+    documents = [(i, f"c{i % 7} {shared} b{i % 5}") for i in range(300)]
+    assert overlap(spark, documents, items) == slow_overlap(documents, items)

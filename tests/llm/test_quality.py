@@ -7,6 +7,8 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from faultlens.llm import quality
 
 
@@ -55,3 +57,13 @@ def test_verdict_does_not_depend_on_rule_order(spark, tiny):
     assert len(counts) == 1
     empty = documents.limit(0)
     assert quality.judge(empty).count() == 0 and quality.keep_good(empty).count() == 0
+
+
+def test_rules_run_by_rejections_per_cost(spark, tiny):
+    documents = spark.read.parquet(os.path.join(tiny, "documents.parquet"))
+    half = lambda text: F.length(text) % 2 == 0
+    dear = quality.Rule("dear", lambda text, m: half(text) & (m["n_repeat_words"] >= 0))
+    cheap = quality.Rule("cheap", lambda text, m: half(text))
+    idle = quality.Rule("idle", lambda text, m: F.length(text) < 0)
+    for _ in range(3):
+        assert [r.name for r in quality.order_rules(documents, [idle, dear, cheap])] == ["cheap", "idle", "dear"]
