@@ -161,7 +161,8 @@ def order_rules(
     text = F.coalesce(F.col(text_col), F.lit(""))
     measured = _on_demand(text)
     rejections = [rule.rejects(text, measured) for rule in rules]
-    sample = stored(documents.select(text_col).limit(sample_rows), "rule-sample").coalesce(1)
+    # One task reads rows until it has enough; a plain limit would read as many from every partition.
+    sample = stored(documents.select(text_col).coalesce(1).limit(sample_rows), "rule-sample")
     rejected = sample.select(F.length(text).alias("size"), *[r.alias(f"r{i}") for i, r in enumerate(rejections)]).collect()
     repeats = min(MAX_REPEATS, 1 + TIMED_CHARACTERS // max(1, sum(row.size for row in rejected)))
     seconds = _rule_seconds(sample, rejections, repeats) if rejected else [1.0] * len(rules)
