@@ -17,8 +17,8 @@ def read_export_lines(spark: SparkSession, path: str, line_sep: str = CRLF) -> D
 
     A file may be read in several splits. Each line's number is its position
     within its split plus the lines of all earlier splits of the same file;
-    only the per-split counts are combined across splits, so no file is ever
-    gathered into one task.
+    only the per-split counts are combined across splits and sent to every
+    task, so lines stay where they are read.
     """
     raw = spark.read.option("lineSep", line_sep).text(path)
     name = F.col("export_file") if "export_file" in raw.columns else F.col("_metadata.file_name")
@@ -34,6 +34,6 @@ def read_export_lines(spark: SparkSession, path: str, line_sep: str = CRLF) -> D
     offsets = splits.select(
         "_path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    numbered = tagged.join(offsets, ["_path", "_split"])
+    numbered = tagged.join(F.broadcast(offsets), ["_path", "_split"])
     line_no = F.col("_offset") + F.col("_seq") - F.col("_first") + 1
     return numbered.select("export_file", line_no.cast("int").alias("line_no"), "line")
