@@ -69,6 +69,17 @@ def test_first_arrivals_and_alerts(spark, scratch):
     assert alerts == [("T6", "A")]
 
 
+def test_first_arrivals_keep_their_state_on_disk(spark, scratch):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    source = os.path.join(scratch, "arriving")
+    spark.createDataFrame(BATCHES[0], RAW_SCHEMA).write.parquet(source)
+    query = jobs.start_first_arrivals(spark.readStream.schema(RAW_SCHEMA).parquet(source), jobs.Output(f"{scratch}/out"))
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get(setting) == before
+
+
 def test_compacted_logs_give_the_same_results(spark, scratch):
     import functools
 
