@@ -35,7 +35,7 @@ def split_fields(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Fields once trailing empty fields are dropped; an empty line has one."""
-    return F.size(F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1))
+    return F.size(F.split(F.rtrim(line, F.lit("\t")), "\t", -1))
 
 
 def parse_date(text: Column) -> Column:
@@ -53,9 +53,8 @@ def parse_int(text: Column) -> Column:
     return F.when(F.coalesce(text.rlike(INT_PATTERN), F.lit(False)), text.try_cast("int"))
 
 
-def ticket_fields(line: Column) -> dict[str, Column]:
-    """The 16 ticket columns parsed from a line; fields that do not parse are null."""
-    fields = split_fields(line)
+def ticket_fields(fields: Column) -> dict[str, Column]:
+    """The 16 ticket columns parsed from a line's fields; those that do not parse are null."""
     parsed = {}
     for name, pos in LINE_POSITIONS.items():
         raw = F.get(fields, pos)
@@ -70,9 +69,13 @@ def ticket_fields(line: Column) -> dict[str, Column]:
     return parsed
 
 
-def rejection_reason(line: Column) -> Column:
-    """The first rule a line breaks, or null for a valid line."""
-    fields = split_fields(line)
+def rejection_reason(line: Column, fields: Column | None = None) -> Column:
+    """The first rule a line breaks, or null for a valid line.
+
+    ``fields`` is a column that already holds the line's fields; without it
+    the line is split again for every check.
+    """
+    fields = split_fields(line) if fields is None else fields
     count = field_count(line)
     ints_ok = F.lit(True)
     for name in INT_COLUMNS:

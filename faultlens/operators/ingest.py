@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import rejection_reason, ticket_fields
+from ..functions.parsing import rejection_reason, split_fields, ticket_fields
 from ..schema import TICKET_COLUMNS
 
 
@@ -33,13 +33,16 @@ def parse_tickets(
     """
     keep = list(keep or [])
     checked = _checked(lines, line_col, strict, keep or [line_col])
-    parsed = ticket_fields(F.col(line_col))
-    return checked.select(*keep, *[parsed[c].alias(c) for c in TICKET_COLUMNS])
+    parsed = ticket_fields(F.col("_fields"))
+    split = checked.select(*keep, split_fields(F.col(line_col)).alias("_fields"))
+    return split.select(*keep, *[parsed[c].alias(c) for c in TICKET_COLUMNS])
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every line with ``reason``: the first rule it breaks, or null when it is valid."""
-    return lines.withColumn("reason", rejection_reason(F.col(line_col)))
+    # A column of its own, so that each line is split once and not for every check.
+    split = lines.withColumn("_fields", split_fields(F.col(line_col)))
+    return split.withColumn("reason", rejection_reason(F.col(line_col), F.col("_fields"))).drop("_fields")
 
 
 def quarantine_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import rejection_reason
 from ..operators import cleanse, ingest
 from ..schema import TICKET_COLUMNS, TICKET_SCHEMA
 from ..sources.text import CRLF
@@ -47,7 +46,7 @@ def export_file_stream(
 def land_lines(lines: DataFrame, batch_id: int, landed_log: str, quarantine_log: str) -> None:
     """foreachBatch step: land valid lines as tickets and invalid ones with their reason."""
     provenance = [c for c in lines.columns if c != "line"]
-    tagged = lines.withColumn("reason", rejection_reason(F.col("line"))).persist()
+    tagged = ingest.classify_lines(lines).persist()
     try:
         changelog.write_version(tagged.filter(F.col("reason").isNotNull()), quarantine_log, batch_id)
         valid = tagged.filter(F.col("reason").isNull()).drop("reason")
