@@ -94,3 +94,12 @@ def test_compacted_logs_give_the_same_results(spark, scratch):
         compacted = _replay(spark, os.path.join(scratch, f"compact{i}"), functools.partial(start, compact_every=1))
         assert sorted(map(tuple, read(spark, plain).collect())) == sorted(map(tuple, read(spark, compacted).collect()))
     assert os.path.isdir(os.path.join(scratch, "compact0", "out", "survivors", "_base"))
+
+
+def test_a_small_batch_is_kept_in_one_part(spark, scratch):
+    source, out = os.path.join(scratch, "arriving"), jobs.Output(os.path.join(scratch, "out"))
+    rows = [_ticket(f"T{i}", dt.date(2019, 5, 1), received=i) for i in range(64)]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(source)
+    jobs.start_monthly_trend(spark.readStream.schema(RAW_SCHEMA).parquet(source), out).awaitTermination()
+    assert [r["count"] for r in jobs.monthly_trend(spark, out).collect()] == [64]
+    assert len(spark.read.parquet(out.path("survivors/batch_id=0")).inputFiles()) == 1
