@@ -17,7 +17,7 @@ from ..functions.timestamps import resolve_as_of
 from ..operators import cleanse, history, ingest, measures, reports
 from ..operators.relational import spread
 from ..schema import SITE_KEY, TICKET_COLUMNS
-from ..session import work_folder
+from ..session import few_listing_tasks, work_folder
 from ..sources.csv import write_csv
 from ..sources.exports import read_export_lines
 from ..sources.store import FolderStore, TableStore
@@ -252,7 +252,9 @@ def ingest_exports_incrementally(
 
     out = stream_jobs.Output(work_dir)
     stream = export_file_stream(spark, exports_path, max_files_per_trigger=files_per_batch)
-    stream_jobs.start_line_ingest(stream, out).awaitTermination()
+    # The stream lists its folder by the session's settings of the moment, so they hold until it ends.
+    with few_listing_tasks(spark):
+        stream_jobs.start_line_ingest(stream, out).awaitTermination()
     raw_path = out.path("raw")
     stream_jobs.ingested_raw(spark, out).write.mode("overwrite").parquet(raw_path)
     return spark.read.parquet(raw_path)

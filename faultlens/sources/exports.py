@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .text import CRLF
+from .text import CRLF, read_text
 
 
 def read_export_lines(spark: SparkSession, path: str, line_sep: str = CRLF) -> DataFrame:
@@ -20,7 +20,7 @@ def read_export_lines(spark: SparkSession, path: str, line_sep: str = CRLF) -> D
     only the per-split counts are combined across splits and sent to every
     task, so lines stay where they are read.
     """
-    raw = spark.read.option("lineSep", line_sep).text(path)
+    raw = read_text(spark, path, line_sep)
     name = F.col("export_file") if "export_file" in raw.columns else F.col("_metadata.file_name")
     tagged = raw.select(
         name.alias("export_file"),

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import few_listing_tasks
+
 CRLF = "\r\n"
 
 
 def read_text(spark: SparkSession, path: str, line_sep: str = CRLF) -> DataFrame:
     """One row per record (column ``value``), without its separator; empty records are kept."""
-    return spark.read.option("lineSep", line_sep).text(path)
+    with few_listing_tasks(spark):
+        return spark.read.option("lineSep", line_sep).text(path)
 
 
 def write_text(df: DataFrame, path: str, line_sep: str = "\n") -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleanse, ingest
 from ..schema import TICKET_COLUMNS, TICKET_SCHEMA
+from ..session import few_listing_tasks
 from ..sources.text import CRLF
 from . import changelog
 
@@ -32,7 +33,8 @@ def export_file_stream(
     reader = spark.readStream.option("lineSep", line_sep).option("maxFileAge", KEEP_ALL_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(path)
+    with few_listing_tasks(spark):
+        raw = reader.text(path)
     if "export_file" in raw.columns:
         name = F.col("export_file")
     else:

@@ -106,3 +106,22 @@ def test_export_line_numbers_across_file_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == sorted(expected)
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from faultlens.sources.text import read_text
+
+    path, sc = f"{scratch}/exports", spark.sparkContext
+    lines = spark.range(60).select(F.col("id").alias("export_file"), F.col("id").cast("string").alias("line"))
+    lines.coalesce(1).write.partitionBy("export_file").text(path)
+    sc.setJobGroup("listing", "listing")
+    try:
+        found = read_text(spark, path)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [i for job in tracker.getJobIdsForGroup("listing") for i in tracker.getJobInfo(job).stageIds]
+    assert stages and all(tracker.getStageInfo(i).numTasks <= sc.defaultParallelism for i in stages)
+    assert found.count() == 60
